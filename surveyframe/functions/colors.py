@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Nine-class sequential ColorBrewer palettes, light to dark.
@@ -67,32 +67,43 @@ def _interpolate(values: Sequence[float], scaled: Column, index: Column) -> Colu
             .otherwise(start + (end - start) * (scaled - index)))
 
 
-def _lab_to_hex(lightness: Column, a: Column, b: Column) -> Column:
-    fy = (lightness + 16.0) / 116.0
-    fx = a / 500.0 + fy
-    fz = fy - b / 200.0
+def _inverse_f(f: Column, white: float) -> Column:
+    cube = f * f * f
+    return F.when(cube > _EPSILON, cube).otherwise((f - 16.0 / 116.0) / _KAPPA_SLOPE) * (white / 100.0)
 
-    def inverse(f: Column, white: float) -> Column:
-        cube = f * f * f
-        return F.when(cube > _EPSILON, cube).otherwise((f - 16.0 / 116.0) / _KAPPA_SLOPE) * white / 100.0
 
-    xyz = [inverse(fx, _WHITE[0]), inverse(fy, _WHITE[1]), inverse(fz, _WHITE[2])]
-    digits = []
-    for row in _XYZ_TO_RGB:
-        linear = xyz[0] * row[0] + xyz[1] * row[1] + xyz[2] * row[2]
-        encoded = F.when(linear > 0.0031308, F.pow(linear, 1.0 / 2.4) * 1.055 - 0.055).otherwise(linear * 12.92) * 255.0
-        channel = F.least(F.greatest(F.bround(encoded, 0), F.lit(0.0)), F.lit(255.0)).cast("int")
-        digits.append(F.lpad(F.hex(channel), 2, "0"))
-    return F.concat(F.lit("#"), *digits)
+def _encode_channel(linear: Column) -> Column:
+    encoded = F.when(linear > 0.0031308, F.pow(linear, 1.0 / 2.4) * 1.055 - 0.055).otherwise(linear * 12.92) * 255.0
+    channel = F.least(F.greatest(F.bround(encoded, 0), F.lit(0.0)), F.lit(255.0)).cast("int")
+    return F.lpad(F.hex(channel), 2, "0")
 
 
-def palette_colour(position: Column, palette: str | Sequence[str] = "Greens") -> Column:
-    """Hex colour for ``position`` in [0, 1] on a palette; null position gives grey."""
+def with_palette_colour(df: DataFrame, position: str, name: str = "fill",
+                        palette: str | Sequence[str] = "Greens") -> DataFrame:
+    """Add column ``name``: the hex colour of ``position`` (in [0, 1]) on a palette; null gives grey.
+
+    The conversion runs as a few successive projections, each referring to
+    the previous step's columns, so no sub-expression is repeated and every
+    step stays within generated code.
+    """
     stops = PALETTES[palette] if isinstance(palette, str) else tuple(palette)
     labs = [hex_to_lab(code) for code in stops]
     segments = len(stops) - 1
-    clipped = F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0))
-    scaled = clipped * float(segments)
-    index = F.least(F.floor(scaled), F.lit(segments - 1)).cast("int")
-    channels = [_interpolate([lab[i] for lab in labs], scaled, index) for i in range(3)]
-    return F.when(position.isNull(), F.lit(NA_COLOUR)).otherwise(_lab_to_hex(*channels))
+    tmp = [f"_colour_{i}" for i in range(9)]
+    clipped = F.least(F.greatest(F.col(position), F.lit(0.0)), F.lit(1.0))
+    out = (df.withColumn(tmp[0], clipped * float(segments))
+           .withColumn(tmp[1], F.least(F.floor(F.col(tmp[0])), F.lit(segments - 1)).cast("int")))
+    lab_cols = []
+    for i in range(3):
+        out = out.withColumn(tmp[2 + i], _interpolate([lab[i] for lab in labs], F.col(tmp[0]), F.col(tmp[1])))
+        lab_cols.append(F.col(tmp[2 + i]))
+    lightness, a, b = lab_cols
+    out = (out.withColumn(tmp[5], (lightness + 16.0) / 116.0))
+    fy = F.col(tmp[5])
+    out = (out.withColumn(tmp[6], _inverse_f(a / 500.0 + fy, _WHITE[0]))
+           .withColumn(tmp[7], _inverse_f(fy, _WHITE[1]))
+           .withColumn(tmp[8], _inverse_f(fy - b / 200.0, _WHITE[2])))
+    x, y, z = F.col(tmp[6]), F.col(tmp[7]), F.col(tmp[8])
+    digits = [_encode_channel(x * row[0] + y * row[1] + z * row[2]) for row in _XYZ_TO_RGB]
+    colour = F.when(F.col(position).isNull(), F.lit(NA_COLOUR)).otherwise(F.concat(F.lit("#"), *digits))
+    return out.withColumn(name, colour).drop(*tmp)

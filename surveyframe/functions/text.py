@@ -15,13 +15,13 @@ def fixed_decimals(x: Column, digits: int = 1) -> Column:
     does: 0.25 prints as 0.2 and 0.35 as 0.3.
     """
     pattern = "0" if digits == 0 else "0." + "0" * digits
-    return F.format_number(x, pattern)
+    return F.call_function("format_number", x, F.lit(pattern))
 
 
 def rounded_text(x: Column, digits: int = 2) -> Column:
     """``x`` rounded half-to-even to ``digits`` decimals, printed without trailing zeros."""
     pattern = "0" if digits == 0 else "0." + "#" * digits
-    return F.format_number(F.bround(x, digits), pattern)
+    return F.call_function("format_number", F.bround(x, digits), F.lit(pattern))
 
 
 def or_missing(text: Column) -> Column:

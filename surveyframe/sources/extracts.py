@@ -94,10 +94,11 @@ def batch_reconciliation(persons: DataFrame, batches: DataFrame, late_after: str
     """Declared against delivered rows per batch, with its status and late rows.
 
     Copies are first counted per distinct row (a map-side combined
-    aggregate), then rolled up per batch; batches with no rows keep zeros.
+    aggregate over the copy key, which copies share), then rolled up per
+    batch; batches with no rows keep zeros.
     """
     arrival = batches.select("batch_id", F.col("received_at").alias("_received"))
-    per_row = (persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = (persons.groupBy(*COPY_KEY, "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
                .join(arrival, "batch_id", "left")
                .withColumn("_late", F.col("ingested_at") > F.col("_received") + F.expr(f"INTERVAL {late_after}")))
     per_batch = per_row.groupBy("batch_id").agg(
