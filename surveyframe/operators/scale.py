@@ -11,12 +11,12 @@ from surveyframe.functions.colors import scale_position, with_palette_colour
 def colour_scale(df: DataFrame, value: str, palette: str = "Greens") -> DataFrame:
     """Add ``lo``, ``hi`` (range of non-null ``value``), ``position`` and ``fill``.
 
-    The range is computed once as scalar subqueries (a distributed min/max,
-    partially aggregated), so no row is moved to a single task and no join
-    is needed to attach it.
+    The range is computed once, as one scalar subquery (a distributed
+    min/max, partially aggregated), so no row is moved to a single task and
+    no join is needed to attach it.
     """
-    lo = df.select(F.min(value)).scalar()
-    hi = df.select(F.max(value)).scalar()
-    positioned = df.withColumn("lo", lo).withColumn("hi", hi).withColumn(
+    bounds = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    positioned = df.withColumn("_range", bounds).select(
+        "*", F.col("_range.lo").alias("lo"), F.col("_range.hi").alias("hi")).drop("_range").withColumn(
         "position", scale_position(F.col(value), F.col("lo"), F.col("hi")))
     return with_palette_colour(positioned, "position", "fill", palette)

@@ -62,11 +62,12 @@ def household_structure_check(spark: SparkSession, root: str) -> DataFrame:
     return household_structure_problems(people)
 
 
-def approx_households(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
+def approx_households(spark: SparkSession, root: str, relative_error: float = 0.015) -> DataFrame:
     """Approximate distinct households per year and state (HyperLogLog++).
 
     Repeated rows cannot change a distinct count, so no deduplication
-    shuffle is needed; the sketch is merged map-side.
+    shuffle is needed; the sketch is merged map-side. The default relative
+    standard error of 1.5% keeps a 5% deviation beyond four standard errors.
     """
     persons, batches = _tables(spark, root)
     rows = extracts.rows_of_current_batches(persons.select("serial", "year", "statefip", "batch_id"), batches)
