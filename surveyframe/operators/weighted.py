@@ -85,13 +85,19 @@ def category_shares(df: DataFrame, keys: Sequence[str], category: str = "arrange
     return to_long(shares, keys, keep, category, value)
 
 
-def weighted_rate(test: Column, weight: Column) -> Column:
-    """Weighted share of rows meeting ``test`` (rows where it is unknown count in the divisor only).
+def weighted_rate(test: Column, weight: Column, where: Column | None = None) -> Column:
+    """Weighted share of rows meeting ``test`` among rows meeting ``where`` (default: all rows).
 
-    Null when any weight is null or the weights sum to zero.
+    Rows where ``test`` is unknown count in the divisor only. Null when any
+    considered weight is null, when no row is considered, or when the
+    weights sum to zero.
     """
-    numerator = F.sum(F.when(test, weight).otherwise(F.lit(0.0)))
-    return F.when(F.count_if(weight.isNull()) == 0, F.try_divide(numerator, F.sum(weight)))
+    if where is None:
+        where = F.lit(True)
+    numerator = F.sum(F.when(where, F.when(test, weight).otherwise(F.lit(0.0))))
+    divisor = F.sum(F.when(where, weight))
+    return F.when((F.count_if(where & weight.isNull()) == 0) & (F.count_if(where) > 0),
+                  F.try_divide(numerator, divisor))
 
 
 def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), nulls: str | None = None,

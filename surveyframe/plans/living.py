@@ -198,13 +198,10 @@ def home_rate_at_25_by_sex(spark: SparkSession, root: str, age: int = 25) -> Dat
 def home_rate_at_25_wide(spark: SparkSession, root: str, age: int = 25) -> DataFrame:
     """Home rate at ``age`` per year with one column per sex, from one grouped aggregate."""
     people = _at_age(spark, root, age, ["sex"])
-    columns = []
-    for code, name in ((1, "Men"), (2, "Women")):
-        in_sex = F.col("sex") == code
-        weight = F.when(in_sex, F.col("perwt"))
-        rate = weighted_rate(in_sex & (F.col("arrangement") == F.lit("Home")), weight)
-        columns.append(F.when(F.count_if(in_sex) > 0, rate).alias(name))
-    return people.groupBy("year").agg(*columns)
+    home = F.col("arrangement") == F.lit("Home")
+    return people.groupBy("year").agg(*[
+        weighted_rate(home, F.col("perwt"), where=F.col("sex") == code).alias(name)
+        for code, name in ((1, "Men"), (2, "Women"))])
 
 
 def pooled_partner_shares(spark: SparkSession, root: str, first_year: int = 1980) -> DataFrame:
