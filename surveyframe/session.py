@@ -34,10 +34,10 @@ def build_session(app_name: str = "surveyframe", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    A folder set on the context wins; otherwise the session setting is used.
-    Only when neither is set (a local test session) is a fresh local folder
-    created and registered, so jobs never pick a machine-local folder on a
-    cluster that names a shared one.
+    A folder already set on the context wins; otherwise the session setting
+    is used. Only a local-mode session with neither (a test or a laptop)
+    gets a fresh local folder; on a cluster a missing setting is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that checkpoint")
         configured = tempfile.mkdtemp(prefix="surveyframe-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
