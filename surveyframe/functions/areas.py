@@ -26,3 +26,29 @@ def level_of_key(geoid: Column) -> Column:
     """``county`` for a 5-character key, ``tract`` for an 11-character key, else null."""
     return (F.when(F.length(geoid) == 5, F.lit("county"))
             .when(F.length(geoid) == 11, F.lit("tract")))
+
+
+# Postal abbreviations of the states, the District of Columbia and Puerto
+# Rico with their two-digit FIPS codes.
+STATE_FIPS = {
+    "AL": 1, "AK": 2, "AZ": 4, "AR": 5, "CA": 6, "CO": 8, "CT": 9, "DE": 10, "DC": 11,
+    "FL": 12, "GA": 13, "HI": 15, "ID": 16, "IL": 17, "IN": 18, "IA": 19, "KS": 20,
+    "KY": 21, "LA": 22, "ME": 23, "MD": 24, "MA": 25, "MI": 26, "MN": 27, "MS": 28,
+    "MO": 29, "MT": 30, "NE": 31, "NV": 32, "NH": 33, "NJ": 34, "NM": 35, "NY": 36,
+    "NC": 37, "ND": 38, "OH": 39, "OK": 40, "OR": 41, "PA": 42, "RI": 44, "SC": 45,
+    "SD": 46, "TN": 47, "TX": 48, "UT": 49, "VT": 50, "VA": 51, "WA": 53, "WV": 54,
+    "WI": 55, "WY": 56, "PR": 72,
+}
+
+
+def state_code(state: int | str) -> int:
+    """FIPS code of a state given as a number, a numeric string or a postal abbreviation."""
+    if isinstance(state, int):
+        return state
+    text = str(state).strip()
+    if text.isdigit():
+        return int(text)
+    try:
+        return STATE_FIPS[text.upper()]
+    except KeyError:
+        raise ValueError(f"unknown state {state!r}") from None

@@ -97,6 +97,16 @@ def real_income_change(spark: SparkSession, root: str, old_vintage: int = 2012,
                        (F.col("base_moe") * factor).alias("old_moe"), "new", "new_moe")
 
 
+def real_income_change_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per county of the 2015-2016 comparison: 2012 median in 2016 dollars, 2016 median, change and flags."""
+    change = real_income_change(spark, root)
+    old, old_moe, new, new_moe = (F.col(c) for c in ("old", "old_moe", "new", "new_moe"))
+    flags = significance_flags(old, old_moe, new, new_moe)
+    return change.select("geoid", "old", "old_moe", "new", "new_moe", (new - old).alias("change"),
+                         relative_change(new, old).alias("relative_change"),
+                         *[flags[c].alias(c) for c in ("siggain", "sigloss", "sig", "sigs")])
+
+
 def real_income_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counties by significance of the real change in median income, 2012 to 2016."""
     change = real_income_change(spark, root)

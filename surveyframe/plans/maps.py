@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.areas import county_key
+from surveyframe.functions.areas import county_key, state_code
 from surveyframe.functions.text import fixed_decimals, label, rounded_text
 from surveyframe.operators.scale import colour_scale
 from surveyframe.plans import incomes
@@ -42,9 +42,13 @@ def income_change_layer(spark: SparkSession, root: str, palette: str = CHANGE_PA
                     popup.alias("popup"), "fill"))
 
 
-def top_bracket_layer(spark: SparkSession, root: str, state: int = 6, endyear: int = 2015,
+def top_bracket_layer(spark: SparkSession, root: str, state: int | str = 6, endyear: int = 2015,
                       span: int = 5, palette: str = BRACKET_PALETTE) -> DataFrame:
-    """One state's county outlines with the share of households in the top income bracket."""
+    """One state's county outlines with the share of households in the top income bracket.
+
+    ``state`` is a FIPS code or a postal abbreviation such as ``"NY"``.
+    """
+    state = state_code(state)
     counties = (load_brackets(spark, root)
                 .where(F.col("geography.tract").isNull() & (F.col("geography.state") == state)
                        & (F.col("endyear") == endyear) & (F.col("span") == span)))

@@ -70,3 +70,9 @@ def test_outline_checks(spark, root):
     got = {r.geoid: r for r in maps.boundary_ingest(spark, root).collect()}
     assert (got["06001"].vertices, got["06001"].closed, got["06001"].key_ok) == (4, True, True)
     assert (got["06003"].vertices, got["06003"].closed) == (3, False)
+
+
+def test_state_given_by_abbreviation(spark, root):
+    by_code = sorted(r.geoid for r in maps.top_bracket_layer(spark, root, state=6).collect())
+    by_name = sorted(r.geoid for r in maps.top_bracket_layer(spark, root, state="CA").collect())
+    assert by_code == by_name

@@ -84,3 +84,10 @@ def test_latest_release_wins(spark, tmp_path):
     assert list(table) == ["01001"]
     assert (table["01001"].change, table["01001"].sigs) == (3000.0, "gain")
     assert incomes.estimates_ingest(spark, root).count() == 3
+
+
+def test_real_change_table_agrees_with_counts(spark, sf001):
+    table = incomes.real_income_change_table(spark, sf001)
+    counts = {r.sigs: r.total for r in incomes.real_income_change_counts(spark, sf001).collect()}
+    from_table = {r.sigs: r["count"] for r in table.groupBy("sigs").count().collect()}
+    assert counts == from_table
