@@ -58,8 +58,8 @@ def top_bracket_layer(spark: SparkSession, root: str, state: int | str = 6, endy
         county_key(F.col("geography.state"), F.col("geography.county")).alias("_key"),
         F.col("geography.name").alias("_name"), total.alias("total"), rich.alias("rich"),
         F.try_divide(F.lit(100.0) * rich, total).alias("share"))
-    state_code = F.lpad(F.lit(str(state)), 2, "0")
-    shapes = read_table(spark, root, "area_shapes").where(F.col("statefp") == state_code)
+    statefp = F.lpad(F.lit(str(state)), 2, "0")
+    shapes = read_table(spark, root, "area_shapes").where(F.col("statefp") == statefp)
     joined = shapes.join(stats, shapes["geoid"] == stats["_key"], "left")
     popup = label("FIPS: ", F.col("_name"), "<br>", "Wealthy share: ", rounded_text(F.col("share"), 2), "%")
     return (colour_scale(joined.select("geoid", "geometry", "_name", "total", "rich", "share"), "share", palette)
