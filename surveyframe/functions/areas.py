@@ -52,3 +52,13 @@ def state_code(state: int | str) -> int:
         return STATE_FIPS[text.upper()]
     except KeyError:
         raise ValueError(f"unknown state {state!r}") from None
+
+
+def in_area(geoid: Column, state: int | str = "*", county: int | str = "*") -> Column:
+    """Predicate on a county or tract key: the given state (code or abbreviation) and county, ``*`` for all."""
+    test = F.lit(True)
+    if state != "*":
+        test = test & (F.substring(geoid, 1, 2) == F.lit(f"{state_code(state):02d}"))
+    if county != "*":
+        test = test & (F.substring(geoid, 3, 3) == F.lit(f"{int(county):03d}"))
+    return test

@@ -36,3 +36,9 @@ def code_labels(x: Column, labels: Mapping[Any, str]) -> Column:
 def to_number(x: Column) -> Column:
     """Read a value as a double; text that is not a number gives null."""
     return x.try_cast("double")
+
+
+def level_order(x: Column, levels: Sequence[Any]) -> Column:
+    """1-based position of ``x`` among ``levels``; values outside them and nulls sort last."""
+    position = F.array_position(F.array(*[F.lit(v) for v in levels]), x).cast("int")
+    return F.when(position > 0, position).otherwise(F.lit(len(levels) + 1))

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveyframe.functions.binning import level_order
 from surveyframe.functions.survey import (
-    ARRANGEMENTS, SELECTED_YEARS, age_group, college, employment_label, job_status,
+    AGE_LABELS, ARRANGEMENTS, SELECTED_YEARS, age_group, college, employment_label, job_status,
     selected_year, sex_label,
 )
 from surveyframe.operators.cohort import COHORT_COLUMNS, load_cohort, write_cohort
@@ -26,8 +27,6 @@ from surveyframe.operators.weighted import (
 )
 
 HOME_AND_MARRIED = ("Home", "Married")
-ARRANGEMENT_ORDER = {name: i + 1 for i, name in enumerate(ARRANGEMENTS)}
-AGEGROUP_ORDER = {"Younger": 1, "Older": 2}
 
 
 def _selected() -> Column:
@@ -61,13 +60,8 @@ def arrangement_totals_ordered(spark: SparkSession, root: str) -> DataFrame:
     (a few per year), in one task.
     """
     totals = arrangement_totals(spark, root)
-    arr_rank = F.coalesce(F.element_at(F.create_map(*[x for k, v in ARRANGEMENT_ORDER.items()
-                                                      for x in (F.lit(k), F.lit(v))]),
-                                       F.col("arrangement")), F.lit(len(ARRANGEMENTS) + 1))
-    age_rank = F.coalesce(F.element_at(F.create_map(*[x for k, v in AGEGROUP_ORDER.items()
-                                                      for x in (F.lit(k), F.lit(v))]),
-                                       F.col("agegroup")), F.lit(len(AGEGROUP_ORDER) + 1))
-    order = Window.orderBy(F.col("year").asc_nulls_last(), arr_rank, age_rank)
+    order = Window.orderBy(F.col("year").asc_nulls_last(), level_order(F.col("arrangement"), ARRANGEMENTS),
+                           level_order(F.col("agegroup"), AGE_LABELS))
     return totals.withColumn("position", F.row_number().over(order).cast("int"))
 
 

@@ -65,3 +65,25 @@ def test_palette_lightness_falls(spark):
     fills = [r.fill for r in with_palette_colour(df, "p", "fill", "Greens").orderBy("p").collect()]
     lightness = [hex_to_lab(f)[0] for f in fills]
     assert all(a >= b - 0.5 for a, b in zip(lightness, lightness[1:]))
+
+
+def test_level_order_puts_unknown_last(spark):
+    from surveyframe.functions.binning import level_order
+    got = _values(spark, [("Married",), (None,), ("Home",), ("x",)], "a string",
+                  level_order(F.col("a"), ["Home", "Married", "Alone", "Other"]))
+    assert got == [2, 5, 1, 5]
+
+
+def test_area_predicate(spark):
+    from surveyframe.functions.areas import in_area
+    rows = [("36061",), ("36047",), ("06001",), ("36061000100",)]
+    assert _values(spark, rows, "g string", in_area(F.col("g"), "NY")) == [True, True, False, True]
+    assert _values(spark, rows, "g string", in_area(F.col("g"), 36, 61)) == [True, False, False, True]
+
+
+def test_new_table_refuses_to_overwrite(spark, tmp_path):
+    from surveyframe.sources.sinks import write_new
+    df = spark.range(3)
+    write_new(df, str(tmp_path / "t"))
+    with pytest.raises(Exception):
+        write_new(df, str(tmp_path / "t"))
