@@ -51,15 +51,17 @@ def build_cohort(persons: DataFrame, batches: DataFrame, columns: Sequence[str]
     if year_filter is not None:
         selection = selection & year_filter
     cohort = current_person_rows(persons, batches, keep, selection)
+    # Partner rows are read with only the columns the flag needs; the copy key
+    # is kept, so their distinct count equals that of whole rows.
     if partner_scope == "cohort":
-        members = None
+        partner_rows = selection & (F.col("related") == UNMARRIED_PARTNER)
     elif partner_scope == "household":
         partner_rows = F.col("related") == UNMARRIED_PARTNER
         if year_filter is not None:
             partner_rows = partner_rows & year_filter
-        members = current_person_rows(persons, batches, ["serial", "year", "related"], partner_rows)
     else:
         raise ValueError(f"unknown partner scope {partner_scope!r}")
+    members = current_person_rows(persons, batches, ["serial", "year", "related"], partner_rows)
     flagged = flag_partner_households(cohort, members)
     return classify(flagged, married_codes, split_partners).select(
         *columns, "partner", "partners", "arrangement")
