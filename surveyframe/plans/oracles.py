@@ -2,7 +2,7 @@
 
 Each statement reads the stored tables as views named after them
 (``person_records``, ``extract_batches``, ...). They are written
-independently of the Spark code and serve as its reference in tests.
+independently of the Spark code and state the expected results the tests check.
 """
 
 from __future__ import annotations

@@ -75,3 +75,14 @@ def test_swapping_vintages_swaps_gain_and_loss(spark):
     backward = [r[0] for r in df.select(significance_label(F.col("n"), F.col("nm"), F.col("o"), F.col("om"))).collect()]
     swap = {"gain": "loss", "loss": "gain"}
     assert backward == [swap[s] for s in forward]
+
+
+def test_approximate_households_within_five_percent(spark, sf001):
+    from surveyframe.plans import persons
+    from surveyframe.sources.extracts import load_current_persons
+    approx = {(r.year, r.statefip): r.households for r in persons.approx_households(spark, sf001).collect()}
+    exact_df = (load_current_persons(spark, sf001, ["serial", "year", "statefip"])
+                .groupBy("year", "statefip").agg(F.count_distinct("serial").alias("n")))
+    exact = {(r.year, r.statefip): r.n for r in exact_df.collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
