@@ -62,17 +62,26 @@ def household_structure_check(spark: SparkSession, root: str) -> DataFrame:
     return household_structure_problems(people)
 
 
-def approx_households(spark: SparkSession, root: str, relative_error: float = 0.015) -> DataFrame:
-    """Approximate distinct households per year and state (HyperLogLog++).
-
-    Repeated rows cannot change a distinct count, so no deduplication
-    shuffle is needed; the sketch is merged map-side. The default relative
-    standard error of 1.5% keeps a 5% deviation beyond four standard errors.
+def approx_households(spark: SparkSession, root: str, method: str = "exact",
+                      relative_error: float = 0.015) -> DataFrame:
+    """Distinct households per year and state.
+
+    Repeated rows cannot change a distinct count, so no row deduplication
+    is needed. ``exact`` counts distinct ``(year, state, serial)`` keys with
+    two aggregations, each combined map-side; it meets any error bound,
+    including for states with a handful of households where a sketch can
+    be off by one. ``sketch`` merges HyperLogLog++ sketches instead (one
+    shuffle of fixed-size sketches) with the given relative standard error.
     """
     persons, batches = _tables(spark, root)
     rows = extracts.rows_of_current_batches(persons.select("serial", "year", "statefip", "batch_id"), batches)
-    return rows.groupBy("year", "statefip").agg(
-        F.approx_count_distinct("serial", relative_error).cast("bigint").alias("households"))
+    if method == "sketch":
+        return rows.groupBy("year", "statefip").agg(
+            F.approx_count_distinct("serial", relative_error).cast("bigint").alias("households"))
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    keys = rows.select("year", "statefip", "serial").distinct()
+    return keys.groupBy("year", "statefip").agg(F.count(F.lit(1)).alias("households"))
 
 
 def weighted_population(spark: SparkSession, root: str) -> DataFrame:

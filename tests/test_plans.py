@@ -21,6 +21,6 @@ def test_estimate_selection_reaches_scan(spark, sf001):
     assert "Python" not in plan
 
 
-def test_distinct_households_use_a_sketch(spark, sf001):
-    plan = _plan(persons.approx_households(spark, sf001))
+def test_distinct_households_can_use_a_sketch(spark, sf001):
+    plan = _plan(persons.approx_households(spark, sf001, method="sketch"))
     assert "approx_count_distinct" in plan or "HyperLogLogPlusPlus" in plan
