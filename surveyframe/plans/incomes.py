@@ -51,8 +51,9 @@ def income_change_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_income_change_table(spark: SparkSession, root: str, path: str) -> None:
-    """Store the comparison table keyed by county."""
-    income_change_table(spark, root).write.mode("overwrite").parquet(path)
+    """Store the comparison table keyed by county: range-partitioned and sorted by ``geoid``."""
+    (income_change_table(spark, root).repartitionByRange("geoid").sortWithinPartitions("geoid")
+     .write.mode("overwrite").parquet(path))
 
 
 def income_change_counts(spark: SparkSession, root: str) -> DataFrame:
