@@ -27,6 +27,21 @@ from surveyframe.sources.tables import PERSON_RECORDS
 from surveyframe.streaming.sinks import latest_by_key, run_update_stream
 
 DEFAULT_DELAY = "7 days"
+
+# DuckDB statement of the final streamed totals: distinct current rows per year and state.
+PERSON_TOTALS_SQL = """
+WITH latest AS (
+    SELECT file_name, max(received_at) AS latest FROM extract_batches GROUP BY file_name
+), current_batches AS (
+    SELECT b.batch_id FROM extract_batches b JOIN latest l ON b.file_name = l.file_name
+    WHERE b.received_at = l.latest
+), current_rows AS (
+    SELECT DISTINCT p.* FROM person_records p WHERE p.batch_id IN (SELECT batch_id FROM current_batches)
+)
+SELECT year, statefip, count(*) AS persons,
+       CASE WHEN count(*) FILTER (WHERE perwt IS NULL) = 0 THEN sum(perwt) END AS weight
+FROM current_rows GROUP BY year, statefip
+"""
 # Row-level classes: the head rule that depends on the household's partner is left pending.
 _CLASSES = ("Home", "Married", "Other", "Pending", "Unknown")
 

@@ -61,3 +61,16 @@ def test_late_partner_and_resend(spark, tmp_path):
     assert shares["Home"] == pytest.approx(7 / 35) and shares["Married"] == pytest.approx(14 / 35)
     total = stream.person_totals(spark, totals, _manifest(spark, manifest)).collect()
     assert [(r.year, r.persons, r.weight) for r in total] == [(2014, 5, 35.0)]
+
+
+def test_streamed_totals_match_statement(spark, sf0001, tmp_path):
+    from surveyframe.sources.tables import read_table
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    source = str(tmp_path / "in")
+    read_table(spark, sf0001, "person_records").write.parquet(source)
+    _run(spark, stream.start_person_totals, source, str(tmp_path / "totals"), str(tmp_path / "ck"))
+    got = stream.person_totals(spark, str(tmp_path / "totals"), read_table(spark, sf0001, "extract_batches"))
+    columns, expected = duckdb_rows(sf0001, stream.PERSON_TOTALS_SQL)
+    assert got.columns == columns
+    assert_same_rows([tuple(r) for r in got.collect()], expected)
