@@ -20,13 +20,37 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes. Scans split Parquet
+# into 512 MB tasks; shuffles start from many partitions and adaptive
+# execution coalesces them to about 256 MB each, so a partition fits an
+# executor core's memory whatever the data size; a shuffle partition five
+# times the median and over 512 MB is split by the skew-join rule; joins
+# broadcast a side only when its measured size is under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "surveyframe", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or fetch a session with the library's defaults applied.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

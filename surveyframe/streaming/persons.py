@@ -97,9 +97,10 @@ def household_slices_aggregate(stream: DataFrame, delay: str = DEFAULT_DELAY,
 
     The living arrangement of a head without spouse depends on whether the
     household has a partner, which may arrive later; such heads stay
-    ``Pending`` until the slices are read.
+    ``Pending`` until the slices are read. ``years=None`` keeps every year.
     """
-    cohort = _deduplicated(stream, delay).where(cohort_filter() & selected_year(F.col("year"), years))
+    keep = cohort_filter() if years is None else cohort_filter() & selected_year(F.col("year"), years)
+    cohort = _deduplicated(stream, delay).where(keep)
     cls = F.coalesce(_row_class(), F.lit("Unknown"))
     w = F.col("perwt")
     aggs = [F.count_if(F.col("related") == UNMARRIED_PARTNER).alias("partners")]
@@ -111,9 +112,10 @@ def household_slices_aggregate(stream: DataFrame, delay: str = DEFAULT_DELAY,
 
 
 def start_household_slices(stream: DataFrame, table_path: str, checkpoint: str,
-                           delay: str = DEFAULT_DELAY, available_now: bool = True) -> StreamingQuery:
+                           delay: str = DEFAULT_DELAY, available_now: bool = True,
+                           years=SELECTED_YEARS) -> StreamingQuery:
     """Start the flagship stream, logging changed household slices to ``table_path``."""
-    return run_update_stream(household_slices_aggregate(stream, delay), table_path, checkpoint,
+    return run_update_stream(household_slices_aggregate(stream, delay, years), table_path, checkpoint,
                              available_now=available_now)
 
 
