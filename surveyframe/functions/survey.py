@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from surveyframe.functions.binning import code_labels, cut
 from surveyframe.functions.rules import is_in, rule_cascade

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.binning import level_order
 from surveyframe.functions.survey import (
-    AGE_LABELS, ARRANGEMENTS, SELECTED_YEARS, age_group, college, employment_label, job_status,
+    AGE_LABELS, ARRANGEMENTS, age_group, college, employment_label, job_status,
     selected_year, sex_label,
 )
 from surveyframe.operators.cohort import COHORT_COLUMNS, load_cohort, write_cohort
