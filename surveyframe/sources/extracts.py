@@ -53,15 +53,25 @@ def current_person_rows(persons: DataFrame, batches: DataFrame,
                         where: Column | None = None) -> DataFrame:
     """Distinct current person rows, optionally filtered and projected.
 
-    ``where`` is applied before deduplication so it reaches the Parquet scan;
-    ``columns`` keeps the copy key for deduplication and drops ``batch_id``
-    afterwards unless it was asked for.
+    ``where`` is applied first so it reaches the Parquet scan; ``columns``
+    keeps the copy key for deduplication and drops ``batch_id`` afterwards
+    unless it was asked for.
+
+    The query is written as deduplication first, then a semi join with the
+    current batches. When the batch manifest is small enough to broadcast,
+    the optimizer moves the semi join below the deduplication, so other
+    batches' rows are dropped during the scan. When it is not, the order
+    stays: copies collapse in the map-side combined aggregate before any
+    shuffle, and the sort-merge semi join on ``batch_id`` that follows can
+    have a very large batch split by adaptive execution, because the next
+    step shuffles again anyway.
     """
     rows = persons if where is None else persons.where(where)
     wanted = list(columns) if columns is not None else list(persons.columns)
     kept = wanted + [c for c in COPY_KEY if c not in wanted]
-    deduped = rows_of_current_batches(rows.select(*kept), batches).dropDuplicates()
-    return deduped.select(*wanted)
+    distinct = rows.select(*kept).dropDuplicates()
+    keep = current_batches(batches).select(F.col("batch_id").alias("_current_batch"))
+    return distinct.join(keep, distinct["batch_id"] == keep["_current_batch"], "left_semi").select(*wanted)
 
 
 def load_current_persons(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
