@@ -96,5 +96,10 @@ def employment_label(empstat: Column) -> Column:
 
 
 def selected_year(year: Column, years: Sequence[int] = SELECTED_YEARS) -> Column:
-    """True for the census years of the long-run series."""
-    return is_in(year, years)
+    """Row filter keeping the census years of the long-run series.
+
+    A plain ``IN`` list: a filter drops rows whose test is null just as it
+    drops false ones, and this form reaches the Parquet scan (row-group
+    skipping, and partition pruning on tables partitioned by year).
+    """
+    return year.isin(list(years))

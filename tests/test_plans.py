@@ -7,9 +7,18 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _formatted(df):
+    """The formatted plan, which prints each scan's pushed filters in full."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_flagship_pushes_filters_and_prunes_columns(spark, sf001):
     plan = _plan(living.home_vs_married(spark, sf001))
     assert "PushedFilters: [IsNotNull(age), IsNotNull(year), GreaterThanOrEqual(age,18), LessThan(age,35)" in plan
+    # The census-year selection reaches both person scans (cohort and partner rows).
+    scans = _formatted(living.home_vs_married(spark, sf001))
+    assert scans.count("In(year, [1960,1970,1980,1990,2000,2010,2014])") == 2
     assert "hhincome" not in plan and "ingested_at" not in plan
     for python_stage in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_stage not in plan
