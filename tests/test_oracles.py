@@ -1,10 +1,13 @@
 """Every analysis with a stored DuckDB statement returns the same rows as that statement."""
 
+import os
+
 import pytest
 
 from surveyframe.plans import brackets, catalog, incomes, living, maps, persons
 from surveyframe.plans.oracles import oracle_queries
 from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import DATA_DIR
 
 ANALYSES = {
     "person_batch_ingest": persons.person_batch_ingest,
@@ -66,10 +69,20 @@ def test_every_statement_has_an_analysis():
     assert set(oracle_queries()) <= set(ANALYSES)
 
 
+def _folders():
+    """sf0.01, and the small tables with nulls, repeated rows and repeated keys when present."""
+    found = ["sf0.01"]
+    if os.path.isdir(os.path.join(DATA_DIR, "odd")):
+        found.append("odd")
+    return found
+
+
+@pytest.mark.parametrize("folder", _folders())
 @pytest.mark.parametrize("name", sorted(ANALYSES))
-def test_matches_oracle(spark, sf001, name):
+def test_matches_oracle(spark, folder, name):
+    root = os.path.join(DATA_DIR, folder)
     sql = oracle_queries()[name]
-    columns, expected = duckdb_rows(sf001, sql)
-    df = ANALYSES[name](spark, sf001)
+    columns, expected = duckdb_rows(root, sql)
+    df = ANALYSES[name](spark, root)
     assert df.columns == columns
     assert_same_rows([tuple(r) for r in df.collect()], expected)
