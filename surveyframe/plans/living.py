@@ -230,6 +230,20 @@ def home_share_change(spark: SparkSession, root: str) -> DataFrame:
     return shares.withColumn("change", F.col("home_share") - previous)
 
 
+def home_share_change_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Home share per selected year and state, and its change since the state's previous selected year.
+
+    The state-level series behind a map of where living with parents grew or
+    fell. The change is a lag over the aggregated shares (a few rows per
+    state), partitioned by state.
+    """
+    cohort = load_cohort(spark, root, columns=["year", "statefip", "perwt"], year_filter=_selected())
+    shares = (_shares(cohort, ["year", "statefip"], keep=("Home",))
+              .select("year", "statefip", F.col("value").alias("home_share")))
+    previous = F.lag("home_share").over(Window.partitionBy("statefip").orderBy("year"))
+    return shares.withColumn("change", F.col("home_share") - previous)
+
+
 def cohort_sample_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted cohort rows and distinct households per year and arrangement."""
     cohort = load_cohort(spark, root, columns=["serial", "year"])

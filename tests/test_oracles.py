@@ -39,6 +39,7 @@ ANALYSES = {
     "pooled_partner_shares": living.pooled_partner_shares,
     "strict_married_shares": living.strict_married_shares,
     "home_share_change": living.home_share_change,
+    "home_share_change_by_state": living.home_share_change_by_state,
     "household_partner_flags": living.household_partner_flags,
     "arrangement_totals_ordered": living.arrangement_totals_ordered,
     "estimates_ingest": incomes.estimates_ingest,
