@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.survey import MARRIED_CODES, UNMARRIED_PARTNER, living_arrangement
-from surveyframe.operators.households import flag_partner_households
+from surveyframe.functions.rules import is_in
+from surveyframe.functions.survey import HEAD, MARRIED_CODES, UNMARRIED_PARTNER, living_arrangement
+from surveyframe.operators.households import HOUSEHOLD, flag_partner_households
+from surveyframe.operators.weighted import strict_sum
 from surveyframe.sources.extracts import current_person_rows
 from surveyframe.sources.tables import read_table
 
@@ -47,12 +49,26 @@ def build_cohort(persons: DataFrame, batches: DataFrame, columns: Sequence[str]
     household lies within one year, it narrows partner lookups equally.
     """
     keep = list(dict.fromkeys([*columns, "serial", "year", "relate", "related", "marst"]))
-    selection = cohort_filter(min_age, max_age, first_year)
-    if year_filter is not None:
-        selection = selection & year_filter
+    selection = _selection(year_filter, min_age, max_age, first_year)
     cohort = current_person_rows(persons, batches, keep, selection)
-    # Partner rows are read with only the columns the flag needs; the copy key
-    # is kept, so their distinct count equals that of whole rows.
+    members = _partner_members(persons, batches, partner_scope, selection, year_filter)
+    flagged = flag_partner_households(cohort, members)
+    return classify(flagged, married_codes, split_partners).select(
+        *columns, "partner", "partners", "arrangement")
+
+
+def _selection(year_filter: Column | None, min_age: int, max_age: int, first_year: int) -> Column:
+    selection = cohort_filter(min_age, max_age, first_year)
+    return selection if year_filter is None else selection & year_filter
+
+
+def _partner_members(persons: DataFrame, batches: DataFrame, partner_scope: str, selection: Column,
+                     year_filter: Column | None) -> DataFrame:
+    """Current unmarried-partner rows where household partners are looked for.
+
+    They are read with only the columns the flag needs; the copy key is
+    kept, so their distinct count equals that of whole rows.
+    """
     if partner_scope == "cohort":
         partner_rows = selection & (F.col("related") == UNMARRIED_PARTNER)
     elif partner_scope == "household":
@@ -61,10 +77,64 @@ def build_cohort(persons: DataFrame, batches: DataFrame, columns: Sequence[str]
             partner_rows = partner_rows & year_filter
     else:
         raise ValueError(f"unknown partner scope {partner_scope!r}")
-    members = current_person_rows(persons, batches, ["serial", "year", "related"], partner_rows)
-    flagged = flag_partner_households(cohort, members)
-    return classify(flagged, married_codes, split_partners).select(
-        *columns, "partner", "partners", "arrangement")
+    return current_person_rows(persons, batches, ["serial", "year", "related"], partner_rows)
+
+
+def waits_for_partner(married_codes: Sequence[int] = MARRIED_CODES) -> Column:
+    """True for a head whose arrangement depends on the household partner flag.
+
+    That is a head who is not married by ``married_codes`` and not an
+    unmarried partner. Every other row is classified from its own columns
+    (a row with an unknown ``relate`` or ``related`` stays unknown either way).
+    """
+    relate, related = F.col("relate"), F.col("related")
+    return F.coalesce((relate == HEAD) & ~is_in(F.col("marst"), married_codes)
+                      & (related != UNMARRIED_PARTNER), F.lit(False))
+
+
+def build_weighted_cohort(persons: DataFrame, batches: DataFrame, columns: Sequence[str] = ("year", "perwt"),
+                          partner_scope: str = "cohort", married_codes: Sequence[int] = MARRIED_CODES,
+                          split_partners: bool = False, year_filter: Column | None = None,
+                          min_age: int = MIN_AGE, max_age: int = MAX_AGE,
+                          first_year: int = FIRST_YEAR) -> DataFrame:
+    """Cohort weights by ``arrangement``, for analyses that only sum weights.
+
+    Returns ``columns`` (which must include ``perwt``) and ``arrangement``;
+    options are those of :func:`build_cohort`. One grouped aggregate over
+    the distinct cohort rows sums weights strictly (a missing weight makes
+    the sum missing): rows classified from their own columns collapse to a
+    few groups per value of the other ``columns``, and heads waiting for the
+    partner flag (:func:`waits_for_partner`) collapse to one group per
+    household and value. Only then are partner households joined, by
+    household key, which the other groups leave null so they match nothing.
+    No person row is shuffled by household, the join has about one row per
+    household on each side, and a very large household is combined map-side
+    before any shuffle. Weighted sums over the result equal those over
+    :func:`build_cohort`; row counts do not, so analyses that count rows use
+    the person-level cohort.
+    """
+    columns = list(columns)
+    if "perwt" not in columns or "serial" in columns:
+        raise ValueError("the weighted cohort needs perwt and cannot keep serial; use build_cohort for persons")
+    keep = list(dict.fromkeys([*columns, "serial", "year", "relate", "related", "marst"]))
+    selection = _selection(year_filter, min_age, max_age, first_year)
+    cohort = current_person_rows(persons, batches, keep, selection)
+    waiting = waits_for_partner(married_codes)
+    settled = living_arrangement(F.col("relate"), F.col("related"), F.col("marst"), F.lit(0),
+                                 married_codes=married_codes, split_partners=split_partners)
+    facets = [c for c in columns if c != "perwt" and c not in HOUSEHOLD]
+    groups = (cohort.select(*facets, "year", "perwt", waiting.alias("_waiting"),
+                            F.when(waiting, F.col("serial")).alias("serial"),
+                            F.when(~waiting, settled).alias("_settled"))
+              .groupBy("_waiting", "serial", "year", *facets, "_settled")
+              .agg(strict_sum(F.col("perwt")).alias("perwt")))
+    members = _partner_members(persons, batches, partner_scope, selection, year_filter)
+    flagged = flag_partner_households(groups, members)
+    partnered = F.lit("Partner" if split_partners else "Married")
+    alone = F.lit("Head" if split_partners else "Alone")
+    arrangement = (F.when(~F.col("_waiting"), F.col("_settled"))
+                   .when(F.col("partner") == 1, partnered).otherwise(alone))
+    return flagged.select(*columns, arrangement.alias("arrangement"))
 
 
 def load_cohort(spark: SparkSession, root: str, **options) -> DataFrame:
@@ -73,6 +143,12 @@ def load_cohort(spark: SparkSession, root: str, **options) -> DataFrame:
                         read_table(spark, root, "extract_batches"), **options)
 
 
+def load_weighted_cohort(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The weighted cohort (see :func:`build_weighted_cohort`) of the tables under ``root``."""
+    return build_weighted_cohort(read_table(spark, root, "person_records"),
+                                 read_table(spark, root, "extract_batches"), **options)
+
+
 def write_cohort(cohort: DataFrame, path: str) -> None:
     """Store the cohort as Parquet partitioned by year."""
     cohort.write.mode("overwrite").partitionBy("year").parquet(path)

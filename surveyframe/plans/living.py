@@ -3,9 +3,12 @@
 Every analysis starts from the cohort (distinct current person rows aged
 18-34 from 1960 on, each classified as Home, Married, Alone or Other; see
 :mod:`surveyframe.operators.cohort`) and reduces it with one grouped
-aggregate of conditional weight sums. Year restrictions are passed into
-the cohort so they reach the Parquet scan; households never span years,
-so the partner flag is unaffected.
+aggregate of conditional weight sums. Analyses that only sum weights use
+the weighted cohort, where the heads whose class depends on the household
+partner flag are summed per household before they meet the partner rows,
+so no person row is shuffled by household. Year restrictions are passed
+into the cohort so they reach the Parquet scan; households never span
+years, so the partner flag is unaffected.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from surveyframe.functions.survey import (
     AGE_LABELS, ARRANGEMENTS, age_group, college, employment_label, job_status,
     selected_year, sex_label,
 )
-from surveyframe.operators.cohort import COHORT_COLUMNS, load_cohort, write_cohort
+from surveyframe.operators.cohort import COHORT_COLUMNS, load_cohort, load_weighted_cohort, write_cohort
 from surveyframe.operators.households import household_partner_flags as partner_flags
 from surveyframe.operators.weighted import (
     category_shares, category_sums, row_shares, share_of_total, strict_sum, weighted_rate,
@@ -46,7 +49,7 @@ def young_adult_cohort(spark: SparkSession, root: str, output_path: str | None =
 
 def arrangement_totals(spark: SparkSession, root: str) -> DataFrame:
     """Weighted population by year, arrangement and age group."""
-    cohort = load_cohort(spark, root, columns=["year", "age", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"])
     return (cohort.withColumn("agegroup", age_group(F.col("age")))
             .groupBy("year", "arrangement", "agegroup")
             .agg(strict_sum(F.col("perwt")).alias("total")))
@@ -71,7 +74,7 @@ def _shares(cohort: DataFrame, keys: Sequence[str], keep: Sequence[str] = HOME_A
 
 def home_vs_married(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: Home and Married shares of the cohort in each selected census year."""
-    cohort = load_cohort(spark, root, columns=["year", "perwt"], year_filter=_selected())
+    cohort = load_weighted_cohort(spark, root, columns=["year", "perwt"], year_filter=_selected())
     return _shares(cohort, ["year"])
 
 
@@ -88,14 +91,14 @@ def home_vs_married_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def home_vs_married_any_age_partner(spark: SparkSession, root: str) -> DataFrame:
     """Flagship shares with a household's partner found among members of any age."""
-    cohort = load_cohort(spark, root, columns=["year", "perwt"], year_filter=_selected(),
+    cohort = load_weighted_cohort(spark, root, columns=["year", "perwt"], year_filter=_selected(),
                          partner_scope="household")
     return _shares(cohort, ["year"])
 
 
 def home_vs_married_by_sex(spark: SparkSession, root: str) -> DataFrame:
     """Home and Married shares per selected year and raw sex code."""
-    cohort = load_cohort(spark, root, columns=["year", "sex", "perwt"], year_filter=_selected())
+    cohort = load_weighted_cohort(spark, root, columns=["year", "sex", "perwt"], year_filter=_selected())
     return _shares(cohort, ["year", "sex"])
 
 
@@ -105,32 +108,32 @@ def _with_agegroup(cohort: DataFrame) -> DataFrame:
 
 def home_vs_married_by_age(spark: SparkSession, root: str) -> DataFrame:
     """Home and Married shares per selected year and age group."""
-    cohort = load_cohort(spark, root, columns=["year", "age", "perwt"], year_filter=_selected())
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"], year_filter=_selected())
     return _shares(_with_agegroup(cohort), ["year", "agegroup"])
 
 
 def home_by_age_all_years(spark: SparkSession, root: str) -> DataFrame:
     """Home share per year and age group, every year of the cohort."""
-    cohort = load_cohort(spark, root, columns=["year", "age", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"])
     return _shares(_with_agegroup(cohort), ["year", "agegroup"], keep=("Home",))
 
 
 def home_vs_married_recent(spark: SparkSession, root: str, first_year: int = 2000) -> DataFrame:
     """Home and Married shares per year from ``first_year`` and age group."""
-    cohort = load_cohort(spark, root, columns=["year", "age", "perwt"],
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"],
                          year_filter=F.col("year") >= first_year)
     return _shares(_with_agegroup(cohort), ["year", "agegroup"])
 
 
 def all_arrangement_shares(spark: SparkSession, root: str) -> DataFrame:
     """All four arrangement shares for every cohort year."""
-    cohort = load_cohort(spark, root, columns=["year", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "perwt"])
     return _shares(cohort, ["year"], keep=ARRANGEMENTS)
 
 
 def arrangement_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Home and Married shares per year and state, for mapping the flagship by area."""
-    cohort = load_cohort(spark, root, columns=["year", "statefip", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "statefip", "perwt"])
     return _shares(cohort, ["year", "statefip"])
 
 
@@ -139,7 +142,7 @@ def older_by_education(spark: SparkSession, root: str) -> DataFrame:
 
     Shares are taken with unknown education as its own group, which is then dropped.
     """
-    cohort = load_cohort(spark, root, columns=["year", "age", "educ", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "educ", "perwt"])
     older = cohort.where(F.col("age") >= 25).withColumn("college", college(F.col("educ")))
     return _shares(older, ["year", "college"]).where(F.col("college").isNotNull())
 
@@ -149,7 +152,7 @@ def younger_by_employment(spark: SparkSession, root: str) -> DataFrame:
 
     Groups with unknown employment or sex are dropped after the shares are taken.
     """
-    cohort = load_cohort(spark, root, columns=["year", "age", "empstat", "sex", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "empstat", "sex", "perwt"])
     younger = (cohort.where(F.col("age") <= 24)
                .select("year", "arrangement", "perwt",
                        employment_label(F.col("empstat")).alias("employment"),
@@ -160,7 +163,7 @@ def younger_by_employment(spark: SparkSession, root: str) -> DataFrame:
 
 def home_vs_married_by_job(spark: SparkSession, root: str, first_year: int = 1980) -> DataFrame:
     """Home and Married shares per year from ``first_year`` by job status and sex."""
-    cohort = load_cohort(spark, root, columns=["year", "empstat", "wkswork2", "uhrswork", "sex", "perwt"],
+    cohort = load_weighted_cohort(spark, root, columns=["year", "empstat", "wkswork2", "uhrswork", "sex", "perwt"],
                          year_filter=F.col("year") >= first_year)
     labelled = cohort.select(
         "year", "arrangement", "perwt",
@@ -170,7 +173,7 @@ def home_vs_married_by_job(spark: SparkSession, root: str, first_year: int = 198
 
 
 def _at_age(spark: SparkSession, root: str, age: int, columns: Sequence[str]) -> DataFrame:
-    cohort = load_cohort(spark, root, columns=["year", "age", "perwt", *columns])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt", *columns])
     return cohort.where(F.col("age") == age)
 
 
@@ -200,7 +203,7 @@ def home_rate_at_25_wide(spark: SparkSession, root: str, age: int = 25) -> DataF
 
 def pooled_partner_shares(spark: SparkSession, root: str, first_year: int = 1980) -> DataFrame:
     """Shares per year with partnerships split out, then pooled into Married; lone heads as Head."""
-    cohort = load_cohort(spark, root, columns=["year", "perwt"], split_partners=True,
+    cohort = load_weighted_cohort(spark, root, columns=["year", "perwt"], split_partners=True,
                          year_filter=F.col("year") >= first_year)
     categories = ("Home", "Married", "Partner", "Head", "Other")
     sums = category_sums(cohort, ["year"], "arrangement", categories)
@@ -213,7 +216,7 @@ def strict_married_shares(spark: SparkSession, root: str, year: int = 2014) -> D
 
     The divisor is every cohort row of the year, unknown arrangement included.
     """
-    cohort = load_cohort(spark, root, columns=["year", "perwt"], married_codes=(1,),
+    cohort = load_weighted_cohort(spark, root, columns=["year", "perwt"], married_codes=(1,),
                          year_filter=F.col("year") == year)
     per_group = cohort.groupBy("arrangement").agg(
         F.sum("perwt").alias("_weight"), F.count_if(F.col("perwt").isNull()).alias("_nulls"))
@@ -223,7 +226,7 @@ def strict_married_shares(spark: SparkSession, root: str, year: int = 2014) -> D
 
 def home_share_change(spark: SparkSession, root: str) -> DataFrame:
     """Home share per selected year and age group, and its change since the previous selected year."""
-    cohort = load_cohort(spark, root, columns=["year", "age", "perwt"], year_filter=_selected())
+    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"], year_filter=_selected())
     shares = (_shares(_with_agegroup(cohort), ["year", "agegroup"], keep=("Home",))
               .select("year", "agegroup", F.col("value").alias("home_share")))
     previous = F.lag("home_share").over(Window.partitionBy("agegroup").orderBy("year"))
@@ -237,7 +240,7 @@ def home_share_change_by_state(spark: SparkSession, root: str) -> DataFrame:
     fell. The change is a lag over the aggregated shares (a few rows per
     state), partitioned by state.
     """
-    cohort = load_cohort(spark, root, columns=["year", "statefip", "perwt"], year_filter=_selected())
+    cohort = load_weighted_cohort(spark, root, columns=["year", "statefip", "perwt"], year_filter=_selected())
     shares = (_shares(cohort, ["year", "statefip"], keep=("Home",))
               .select("year", "statefip", F.col("value").alias("home_share")))
     previous = F.lag("home_share").over(Window.partitionBy("statefip").orderBy("year"))

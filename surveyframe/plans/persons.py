@@ -66,15 +66,16 @@ def approx_households(spark: SparkSession, root: str, method: str = "exact",
                       relative_error: float = 0.015) -> DataFrame:
     """Distinct households per year and state.
 
-    Repeated rows cannot change a distinct count, so no row deduplication
-    is needed. ``exact`` counts distinct ``(year, state, serial)`` keys with
+    Repeated rows cannot change a distinct count; repeated keys are
+    collapsed (map-side) before batches are checked. ``exact`` counts distinct ``(year, state, serial)`` keys with
     two aggregations, each combined map-side; it meets any error bound,
     including for states with a handful of households where a sketch can
     be off by one. ``sketch`` merges HyperLogLog++ sketches instead (one
     shuffle of fixed-size sketches) with the given relative standard error.
     """
     persons, batches = _tables(spark, root)
-    rows = extracts.rows_of_current_batches(persons.select("serial", "year", "statefip", "batch_id"), batches)
+    keys = persons.select("serial", "year", "statefip", "batch_id").dropDuplicates()
+    rows = extracts.rows_of_current_batches(keys, batches)
     if method == "sketch":
         return rows.groupBy("year", "statefip").agg(
             F.approx_count_distinct("serial", relative_error).cast("bigint").alias("households"))

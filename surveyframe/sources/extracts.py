@@ -41,11 +41,10 @@ def current_batches(batches: DataFrame) -> DataFrame:
 def rows_of_current_batches(persons: DataFrame, batches: DataFrame) -> DataFrame:
     """Person rows whose batch is known and current; copies are still repeated.
 
-    A semi join: the batch manifest is small next to the person rows, and
-    Spark's size check broadcasts it when it fits and shuffles otherwise.
+    Matched as in :func:`current_person_rows`, so a very large batch is
+    never gathered in one task.
     """
-    keep = current_batches(batches).select(F.col("batch_id").alias("_current_batch"))
-    return persons.join(keep, persons["batch_id"] == keep["_current_batch"], "left_semi")
+    return _match_current(persons, persons, batches)
 
 
 def current_person_rows(persons: DataFrame, batches: DataFrame,
@@ -57,21 +56,54 @@ def current_person_rows(persons: DataFrame, batches: DataFrame,
     keeps the copy key for deduplication and drops ``batch_id`` afterwards
     unless it was asked for.
 
-    The query is written as deduplication first, then a semi join with the
-    current batches. When the batch manifest is small enough to broadcast,
-    the optimizer moves the semi join below the deduplication, so other
-    batches' rows are dropped during the scan. When it is not, the order
-    stays: copies collapse in the map-side combined aggregate before any
-    shuffle, and the sort-merge semi join on ``batch_id`` that follows can
-    have a very large batch split by adaptive execution, because the next
-    step shuffles again anyway.
+    Copies collapse first, in an aggregate over the copy key that is
+    combined map-side before any shuffle. Rows are then matched to the
+    current batches by ``batch_id``, which would put all rows of one batch
+    in one task when the batch list is too large to broadcast. So batches
+    holding more than ``1/P`` of the rows (``P`` the shuffle partition count;
+    see :func:`large_batches`) are decided through a broadcast list of at
+    most ``P`` entries, and their rows are spread over ``P`` join keys that
+    match nothing; every other row is matched by its ``batch_id``.
     """
     rows = persons if where is None else persons.where(where)
     wanted = list(columns) if columns is not None else list(persons.columns)
     kept = wanted + [c for c in COPY_KEY if c not in wanted]
     distinct = rows.select(*kept).dropDuplicates()
-    keep = current_batches(batches).select(F.col("batch_id").alias("_current_batch"))
-    return distinct.join(keep, distinct["batch_id"] == keep["_current_batch"], "left_semi").select(*wanted)
+    return _match_current(distinct, rows, batches).select(*wanted)
+
+
+def large_batches(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Batches holding more than ``1/partitions`` of ``rows`` (column ``batch_id``).
+
+    Sizes are counted per batch (combined map-side) and compared with the
+    total, a scalar subquery. At most ``partitions`` batches qualify, so the
+    result has a size bound whatever the data size.
+    """
+    spark = rows.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.select(F.sum("_rows")).scalar()
+    return sizes.where(F.col("_rows") * F.lit(partitions) > total).select("batch_id")
+
+
+def _match_current(distinct: DataFrame, rows: DataFrame, batches: DataFrame) -> DataFrame:
+    spark = distinct.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current = current_batches(batches).select("batch_id")
+    marks = current.select(F.col("batch_id").alias("_mark"), F.lit(True).alias("_current"))
+    large = large_batches(rows, partitions)
+    routes = (large.join(marks, large["batch_id"] == marks["_mark"], "left")
+              .select(F.col("batch_id").alias("_large"), F.coalesce(F.col("_current"), F.lit(False)).alias("_large_current")))
+    tagged = distinct.join(F.broadcast(routes), distinct["batch_id"] == routes["_large"], "left")
+    is_large = F.col("_large").isNotNull()
+    spread_by = [c for c in distinct.columns if c != "batch_id"]
+    keyed = tagged.select(
+        "*", F.when(~is_large, F.col("batch_id")).alias("_key"),
+        F.when(is_large, F.pmod(F.xxhash64(*spread_by), F.lit(partitions))).otherwise(F.lit(0)).alias("_spread"))
+    targets = current.select(F.col("batch_id").alias("_target"), F.lit(0).alias("_slot"))
+    matched = keyed.join(targets, (keyed["_key"] == targets["_target"]) & (keyed["_spread"] == targets["_slot"]), "left")
+    keep = F.when(is_large, F.col("_large_current")).otherwise(F.col("_target").isNotNull())
+    return matched.where(keep).select(*distinct.columns)
 
 
 def load_current_persons(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
@@ -108,12 +140,16 @@ def batch_reconciliation(persons: DataFrame, batches: DataFrame, late_after: str
     batch; batches with no rows keep zeros.
     """
     arrival = batches.select("batch_id", F.col("received_at").alias("_received"))
-    per_row = (persons.groupBy(*COPY_KEY, "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
-               .join(arrival, "batch_id", "left")
-               .withColumn("_late", F.col("ingested_at") > F.col("_received") + F.expr(f"INTERVAL {late_after}")))
-    per_batch = per_row.groupBy("batch_id").agg(
+    per_row = persons.groupBy(*COPY_KEY, "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
+    # Rolled up to batch and ingest time before the arrival time is joined,
+    # so the join sees a few rows per batch, however large the batch.
+    per_time = (per_row.groupBy("batch_id", "ingested_at")
+                .agg(F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_distinct"))
+                .join(arrival, "batch_id", "left")
+                .withColumn("_late", F.col("ingested_at") > F.col("_received") + F.expr(f"INTERVAL {late_after}")))
+    per_batch = per_time.groupBy("batch_id").agg(
         F.sum("_copies").alias("delivered_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("_distinct").alias("distinct_rows"),
         F.sum(F.when(F.col("_late"), F.col("_copies")).otherwise(0)).alias("late_rows"),
     )
     status = batch_status(batches)
@@ -129,10 +165,15 @@ def batch_reconciliation(persons: DataFrame, batches: DataFrame, late_after: str
 
 
 def orphan_rows(persons: DataFrame, batches: DataFrame) -> DataFrame:
-    """Row counts per ``batch_id`` missing from the manifest (copies counted each time)."""
+    """Row counts per ``batch_id`` missing from the manifest (copies counted each time).
+
+    Rows are counted per batch first (combined map-side), so the check
+    against the manifest joins one row per batch and a large batch never
+    sits in one task.
+    """
     known = batches.select(F.col("batch_id").alias("_known"))
-    return (persons.join(known, persons["batch_id"] == known["_known"], "left_anti")
-            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")))
+    per_batch = persons.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_batch.join(known, per_batch["batch_id"] == known["_known"], "left_anti")
 
 
 def ingest_person_batches(persons: DataFrame, batches: DataFrame, table_path: str,

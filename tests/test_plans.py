@@ -16,9 +16,11 @@ def _formatted(df):
 def test_flagship_pushes_filters_and_prunes_columns(spark, sf001):
     plan = _plan(living.home_vs_married(spark, sf001))
     assert "PushedFilters: [IsNotNull(age), IsNotNull(year), GreaterThanOrEqual(age,18), LessThan(age,35)" in plan
-    # The census-year selection reaches both person scans (cohort and partner rows).
-    scans = _formatted(living.home_vs_married(spark, sf001))
-    assert scans.count("In(year, [1960,1970,1980,1990,2000,2010,2014])") == 2
+    # The census-year selection reaches every scan of the person table.
+    sections = _formatted(living.home_vs_married(spark, sf001)).split("Scan parquet")[1:]
+    person_scans = [s for s in sections if "person_records.parquet" in s.split("ReadSchema")[0]]
+    assert len(person_scans) >= 2
+    assert all("In(year, [1960,1970,1980,1990,2000,2010,2014])" in s.split("ReadSchema")[0] for s in person_scans)
     assert "hhincome" not in plan and "ingested_at" not in plan
     for python_stage in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_stage not in plan
