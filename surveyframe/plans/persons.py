@@ -75,7 +75,7 @@ def approx_households(spark: SparkSession, root: str, method: str = "exact",
     """
     persons, batches = _tables(spark, root)
     keys = persons.select("serial", "year", "statefip", "batch_id").dropDuplicates()
-    rows = extracts.rows_of_current_batches(keys, batches)
+    rows = extracts.rows_of_current_batches(keys, batches, sized_by=persons)
     if method == "sketch":
         return rows.groupBy("year", "statefip").agg(
             F.approx_count_distinct("serial", relative_error).cast("bigint").alias("households"))

@@ -38,13 +38,15 @@ def current_batches(batches: DataFrame) -> DataFrame:
     return batch_status(batches).where(F.col("status") == "current").drop("status")
 
 
-def rows_of_current_batches(persons: DataFrame, batches: DataFrame) -> DataFrame:
+def rows_of_current_batches(persons: DataFrame, batches: DataFrame,
+                            sized_by: DataFrame | None = None) -> DataFrame:
     """Person rows whose batch is known and current; copies are still repeated.
 
     Matched as in :func:`current_person_rows`, so a very large batch is
-    never gathered in one task.
+    never gathered in one task. ``sized_by`` is the table batch sizes are
+    measured on (default: ``persons``).
     """
-    return _match_current(persons, persons, batches)
+    return _match_current(persons, persons if sized_by is None else sized_by, batches)
 
 
 def current_person_rows(persons: DataFrame, batches: DataFrame,
@@ -58,18 +60,29 @@ def current_person_rows(persons: DataFrame, batches: DataFrame,
 
     Copies collapse first, in an aggregate over the copy key that is
     combined map-side before any shuffle. Rows are then matched to the
-    current batches by ``batch_id``, which would put all rows of one batch
-    in one task when the batch list is too large to broadcast. So batches
-    holding more than ``1/P`` of the rows (``P`` the shuffle partition count;
-    see :func:`large_batches`) are decided through a broadcast list of at
-    most ``P`` entries, and their rows are spread over ``P`` join keys that
-    match nothing; every other row is matched by its ``batch_id``.
+    current batches by ``batch_id``. When the current batch list has at
+    most :data:`BROADCAST_BATCHES` entries (checked by counting it), it is
+    broadcast and nothing shuffles by batch. A larger list would be matched
+    by a shuffle on ``batch_id`` that puts all rows of one batch in one
+    task, so then batches holding more than ``1/P`` of the whole person
+    table (``P`` the shuffle partition count; see :func:`large_batches`)
+    are decided through a broadcast list of at most ``P`` entries, and their
+    rows are spread over ``P`` join keys that match nothing; every other row
+    is matched by its ``batch_id``, and no other batch holds more than one
+    partition's share of the table. Sizes are measured on the unfiltered
+    table, so every call over the same table shares that one small job.
     """
     rows = persons if where is None else persons.where(where)
     wanted = list(columns) if columns is not None else list(persons.columns)
     kept = wanted + [c for c in COPY_KEY if c not in wanted]
     distinct = rows.select(*kept).dropDuplicates()
-    return _match_current(distinct, rows, batches).select(*wanted)
+    return _match_current(distinct, persons, batches).select(*wanted)
+
+
+# Largest number of current batch ids matched by a broadcast join (a few tens
+# of megabytes as a hash table); the session option overrides it.
+BROADCAST_BATCHES = 2_000_000
+BROADCAST_BATCHES_OPTION = "surveyframe.batches.broadcastLimit"
 
 
 def large_batches(rows: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -86,12 +99,17 @@ def large_batches(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return sizes.where(F.col("_rows") * F.lit(partitions) > total).select("batch_id")
 
 
-def _match_current(distinct: DataFrame, rows: DataFrame, batches: DataFrame) -> DataFrame:
+def _match_current(distinct: DataFrame, sized_by: DataFrame, batches: DataFrame) -> DataFrame:
     spark = distinct.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     current = current_batches(batches).select("batch_id")
+    limit = int(spark.conf.get(BROADCAST_BATCHES_OPTION, str(BROADCAST_BATCHES)))
+    if current.count() <= limit:
+        # Size checked: the list is broadcast, so rows never shuffle by batch.
+        ids = F.broadcast(current.select(F.col("batch_id").alias("_current_batch")))
+        return distinct.join(ids, distinct["batch_id"] == ids["_current_batch"], "left_semi")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marks = current.select(F.col("batch_id").alias("_mark"), F.lit(True).alias("_current"))
-    large = large_batches(rows, partitions)
+    large = large_batches(sized_by.select("batch_id"), partitions)
     routes = (large.join(marks, large["batch_id"] == marks["_mark"], "left")
               .select(F.col("batch_id").alias("_large"), F.coalesce(F.col("_current"), F.lit(False)).alias("_large_current")))
     tagged = distinct.join(F.broadcast(routes), distinct["batch_id"] == routes["_large"], "left")
