@@ -11,6 +11,7 @@ rows; jobs that need only some columns project first and shuffle less.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,8 +61,8 @@ def current_person_rows(persons: DataFrame, batches: DataFrame,
 
     Copies collapse first, in an aggregate over the copy key that is
     combined map-side before any shuffle. Rows are then matched to the
-    current batches by ``batch_id``. When the current batch list has at
-    most :data:`BROADCAST_BATCHES` entries (checked by counting it), it is
+    current batches by ``batch_id``. When the batch manifest has at most
+    :data:`BROADCAST_BATCHES` rows (checked by counting it), the current list is
     broadcast and nothing shuffles by batch. A larger list would be matched
     by a shuffle on ``batch_id`` that puts all rows of one batch in one
     task, so then batches holding more than ``1/P`` of the whole person
@@ -99,12 +100,23 @@ def large_batches(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return sizes.where(F.col("_rows") * F.lit(partitions) > total).select("batch_id")
 
 
+_MANIFEST_ROWS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _manifest_rows(batches: DataFrame) -> int:
+    """Rows in the batch manifest, counted once per DataFrame (a stored table's count reads only file footers)."""
+    if batches not in _MANIFEST_ROWS:
+        _MANIFEST_ROWS[batches] = batches.count()
+    return _MANIFEST_ROWS[batches]
+
+
 def _match_current(distinct: DataFrame, sized_by: DataFrame, batches: DataFrame) -> DataFrame:
     spark = distinct.sparkSession
     current = current_batches(batches).select("batch_id")
     limit = int(spark.conf.get(BROADCAST_BATCHES_OPTION, str(BROADCAST_BATCHES)))
-    if current.count() <= limit:
-        # Size checked: the list is broadcast, so rows never shuffle by batch.
+    if _manifest_rows(batches) <= limit:
+        # Size checked (the current list is part of the manifest): it is
+        # broadcast, so rows never shuffle by batch.
         ids = F.broadcast(current.select(F.col("batch_id").alias("_current_batch")))
         return distinct.join(ids, distinct["batch_id"] == ids["_current_batch"], "left_semi")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
