@@ -129,7 +129,7 @@ def build_weighted_cohort(persons: DataFrame, batches: DataFrame, columns: Seque
               .groupBy("_waiting", "serial", "year", *facets, "_settled")
               .agg(strict_sum(F.col("perwt")).alias("perwt")))
     members = _partner_members(persons, batches, partner_scope, selection, year_filter)
-    flagged = flag_partner_households(groups, members)
+    flagged = flag_partner_households(groups, members, route_large=False)
     partnered = F.lit("Partner" if split_partners else "Married")
     alone = F.lit("Head" if split_partners else "Alone")
     arrangement = (F.when(~F.col("_waiting"), F.col("_settled"))
