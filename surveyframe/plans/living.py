@@ -23,11 +23,14 @@ from surveyframe.functions.survey import (
     AGE_LABELS, ARRANGEMENTS, age_group, college, employment_label, job_status,
     selected_year, sex_label,
 )
-from surveyframe.operators.cohort import COHORT_COLUMNS, load_cohort, load_weighted_cohort, write_cohort
+from surveyframe.operators.cohort import (
+    COHORT_COLUMNS, cohort_filter, load_cohort, load_weighted_cohort, write_cohort,
+)
 from surveyframe.operators.households import household_partner_flags as partner_flags
 from surveyframe.operators.weighted import (
     category_shares, category_sums, row_shares, share_of_total, strict_sum, weighted_rate,
 )
+from surveyframe.sources.extracts import load_current_persons
 
 HOME_AND_MARRIED = ("Home", "Married")
 
@@ -256,6 +259,10 @@ def cohort_sample_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def household_partner_flags(spark: SparkSession, root: str) -> DataFrame:
-    """One row per household with cohort members: partner flag and partner count."""
-    cohort = load_cohort(spark, root, columns=["serial", "year", "related"])
+    """One row per household with cohort members: partner flag and partner count.
+
+    Grouped straight from the distinct current cohort rows; no person row is
+    joined or classified.
+    """
+    cohort = load_current_persons(spark, root, ["serial", "year", "related"], cohort_filter())
     return partner_flags(cohort)
