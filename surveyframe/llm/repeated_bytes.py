@@ -23,6 +23,8 @@ from surveyframe.llm.words import mix, slices, sliding, text_bytes, window_start
 SIZE, PART = 200, 100
 REACH = SIZE - PART + 1
 BASE = 0x9E3779B97F4A7C15
+# Bytes that one index covers, if a single part does not need more; it takes about 60 times as much memory.
+INDEXED = 1 << 20
 # Never part of UTF-8 text, so it ends a piece in the index.
 STOP = 255
 
@@ -167,13 +169,21 @@ def compare_pieces(table: pa.Table) -> pa.Table:
     texts, starts = b"".join(row["texts"] for row in rows), np.cumsum(lengths) - lengths
     begin, end = np.zeros(len(hashes), np.int64), np.where(single, 0, joined["windows"][first])
     more = []
-    if len(indexed):
-        found = repeated_windows([texts[starts[i]:starts[i] + lengths[i]] for i in first[indexed]])
-        for i, marks in zip(indexed, found):
+    # Only pieces with the same part have strings in common, so they are indexed part by part.
+    indexed = indexed[np.argsort(joined["parts"][first[indexed]], kind="stable")]
+    same, size = joined["parts"][first[indexed]], np.cumsum(lengths[first[indexed]])
+    at = 0
+    while at < len(indexed):
+        full = np.searchsorted(size, (size[at - 1] if at else 0) + INDEXED, side="right")
+        cut = np.searchsorted(same, same[min(full, len(same) - 1)], side="left") if full < len(same) else full
+        until = cut if cut > at else np.searchsorted(same, same[at], side="right")
+        own = indexed[at:until]
+        for i, marks in zip(own, repeated_windows([texts[starts[j]:starts[j] + lengths[j]] for j in first[own]])):
             if single[i] and marks.any():
                 edges = np.flatnonzero(np.diff(np.r_[0, marks, 0]))
                 begin[i], end[i] = edges[:2]
                 more += [(i, a, b) for a, b in edges[2:].reshape(-1, 2)]
+        at = until
     some = np.flatnonzero(end > begin)
     spans = np.concatenate([np.c_[some, begin[some], end[some]], np.array(more, np.int64).reshape(-1, 3)])
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
