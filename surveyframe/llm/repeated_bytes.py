@@ -3,7 +3,9 @@
 Equal strings share their part of lowest hash, so only text around parts that
 occur twice is looked at closely: it is cut into pieces, equal pieces are
 counted, and the pieces that occur once go to a run-length index of all pieces
-with the same part, which finds what they have in common with others.
+with the same part, which finds what they have in common with others. Around a
+very frequent part, every window is a piece of its own and only counted, so no
+task gathers the text around a passage that a large share of documents holds.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from surveyframe.llm.words import mix, slices, sliding, text_bytes, window_start
 SIZE, PART = 200, 100
 REACH = SIZE - PART + 1
 BASE = 0x9E3779B97F4A7C15
+# Parts that occur more often than this are not indexed.
+FREQUENT = 1000
 # Bytes that one index covers, if a single part does not need more; it takes about 60 times as much memory.
 INDEXED = 1 << 20
 # Never part of UTF-8 text, so it ends a piece in the index.
@@ -74,13 +78,17 @@ def find_parts(data: np.ndarray, bounds: np.ndarray) -> tuple[Strings, np.ndarra
     return strings, starts, texts, least[starts], every[chosen]
 
 
-def find_pieces(strings: Strings, starts: np.ndarray, texts: np.ndarray, parts: np.ndarray) -> Pieces:
-    """All windows, in pieces that depend on the text around their part only, or on REACH in a periodic text."""
+def find_pieces(strings: Strings, starts: np.ndarray, texts: np.ndarray, parts: np.ndarray, frequent: np.ndarray) -> Pieces:
+    """All windows, in pieces that depend on the text around their part only, or on REACH in a periodic text.
+
+    Windows with one of the ``frequent`` parts are pieces of their own.
+    """
     if not len(starts):
         return Pieces(starts, starts, parts, parts)
     fresh = np.flatnonzero(np.r_[True, (parts[1:] != parts[:-1]) | (texts[1:] != texts[:-1])])
-    within = np.arange(len(starts)) - np.repeat(fresh, np.diff(fresh, append=len(starts)))
-    heads = np.flatnonzero(within % REACH == 0)
+    sizes = np.diff(fresh, append=len(starts))
+    within = np.arange(len(starts)) - np.repeat(fresh, sizes)
+    heads = np.flatnonzero((within % REACH == 0) | np.repeat(np.isin(parts[fresh], frequent), sizes))
     windows = np.diff(heads, append=len(starts))
     return Pieces(starts[heads], windows, parts[heads], strings.hashes(starts[heads], starts[heads] + windows + SIZE - 1))
 
@@ -158,16 +166,20 @@ def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def compare_pieces(table: pa.Table) -> pa.Table:
-    """Per group that sent pieces: hash, first and last window of what is repeated in them."""
+    """Per group that sent pieces: hash, first and last window of what is repeated in them, and its frequent parts.
+
+    A piece around a frequent part comes without its text and has the negative of its windows.
+    """
     rows = table.to_pylist()
     arrays = [{k: np.frombuffer(row[k], np.int64 if k in ("counts", "windows") else np.uint64) for k in ("parts", "hashes", "counts", "windows")} for row in rows]
     joined = {k: np.concatenate([a[k] for a in arrays]) for k in arrays[0]}
     hashes, first, inverse = np.unique(joined["hashes"], return_index=True, return_inverse=True)
     single = np.bincount(inverse, joined["counts"]) == 1
-    indexed = np.flatnonzero(np.isin(joined["parts"][first], np.unique(joined["parts"][first[single]])))
-    lengths = joined["windows"] + SIZE - 1
+    counted = joined["windows"] < 0
+    indexed = np.flatnonzero(np.isin(joined["parts"][first], np.unique(joined["parts"][first[single & ~counted[first]]])))
+    lengths = np.where(counted, 0, joined["windows"] + SIZE - 1)
     texts, starts = b"".join(row["texts"] for row in rows), np.cumsum(lengths) - lengths
-    begin, end = np.zeros(len(hashes), np.int64), np.where(single, 0, joined["windows"][first])
+    begin, end = np.zeros(len(hashes), np.int64), np.where(single, 0, np.abs(joined["windows"][first]))
     more = []
     # Only pieces with the same part have strings in common, so they are indexed part by part.
     indexed = indexed[np.argsort(joined["parts"][first[indexed]], kind="stable")]
@@ -193,7 +205,8 @@ def compare_pieces(table: pa.Table) -> pa.Table:
         at += len(row["hashes"])
         mine = spans[np.isin(spans[:, 0], own)]
         results.append(np.c_[hashes[mine[:, 0]].view(np.int64), mine[:, 1:]].tobytes())
-    return pa.table({"group": table.column("group"), "spans": pa.array(results, pa.binary())})
+    frequent = [np.unique(a["parts"][a["windows"] < 0]).tobytes() for a in arrays]
+    return pa.table({"group": table.column("group"), "spans": pa.array(results, pa.binary()), "frequent": pa.array(frequent, pa.binary())})
 
 
 def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
@@ -219,13 +232,15 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
     def send_pieces(table: pa.Table, answers: pa.Table) -> pa.Table:
         counts, columns, texts = exchange.received(answers), [], []
         keys = count_parts(table)[0]
+        frequent = keys[counts > FREQUENT]
         for _, data, _, strings, starts, numbers, least, _ in parts(table):
-            pieces = find_pieces(strings, starts, numbers, least)
+            pieces = find_pieces(strings, starts, numbers, least, frequent)
             if len(pieces.starts):
-                shared = counts[np.searchsorted(keys, pieces.parts)] > 1
-                columns.append([column[shared] for column in pieces])
+                own = np.flatnonzero(counts[np.searchsorted(keys, pieces.parts)] > 1)
+                known = np.isin(pieces.parts[own], frequent)
+                columns.append([pieces.starts[own], np.where(known, -1, pieces.windows[own]), pieces.parts[own], pieces.hashes[own]])
                 whole = data.tobytes()
-                texts += [whole[a:a + n + SIZE - 1] for a, n in zip(columns[-1][0].tolist(), columns[-1][1].tolist())]
+                texts += [whole[a:a + n + SIZE - 1] if n > 0 else b"" for a, n in zip(columns[-1][0].tolist(), columns[-1][1].tolist())]
         if not texts:
             return pa.table({name: pa.array([], kind) for name, kind in zip(
                 ("shard", "group", "parts", "hashes", "counts", "windows", "texts"), (pa.int32(), pa.int32(), *[pa.binary()] * 5))})
@@ -234,7 +249,7 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
         # In the order of the texts within a shard, as neighbouring pieces overlap and then take little space.
         order = np.argsort(first)
         hashes, first, repeats = hashes[order], first[order], repeats[order]
-        target = (found[first] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        target = (np.where(windows[first] < 0, hashes, found[first]) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         rows = []
         for shard in np.unique(target):
             own = np.flatnonzero(target == shard)
@@ -247,11 +262,12 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         spans = np.frombuffer(b"".join(answers.column("spans").to_pylist()), np.int64).reshape(-1, 3)
+        frequent = np.unique(np.frombuffer(b"".join(answers.column("frequent").to_pylist()), np.uint64))
         keys = spans[:, 0].astype(np.uint64)
         order = np.argsort(keys, kind="stable")
         keys, spans, out = keys[order], spans[order], []
         for part, data, bounds, strings, starts, numbers, least, _ in parts(table):
-            pieces = find_pieces(strings, starts, numbers, least)
+            pieces = find_pieces(strings, starts, numbers, least, frequent)
             low, high = (np.searchsorted(keys, pieces.hashes, side=side) for side in ("left", "right"))
             piece = np.repeat(np.arange(len(low)), high - low)
             span = np.arange(len(piece)) - np.repeat(np.cumsum(high - low) - high, high - low)
@@ -272,7 +288,7 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
     counted = exchange.share(groups, count_parts, np.add)
     pieces = groups.groupBy("group").cogroup(counted.groupBy("group")).applyInArrow(
         send_pieces, "shard int, group int, parts binary, hashes binary, counts binary, windows binary, texts binary")
-    spans = pieces.groupBy("shard").applyInArrow(compare_pieces, "group int, spans binary")
+    spans = pieces.groupBy("shard").applyInArrow(compare_pieces, "group int, spans binary, frequent binary")
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in groups.drop("text", "group").schema)
     return groups.groupBy("group").cogroup(spans.groupBy("group")).applyInArrow(
         remove, f"{columns}, n_bytes long, n_removed long, n_spans long, kept binary")
