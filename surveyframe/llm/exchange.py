@@ -34,11 +34,12 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def combine(sent: DataFrame, ufunc: np.ufunc) -> DataFrame:
     """Sent keys combined over all groups: (group, shard, results), results in the order of the group's keys."""
     def merge(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
+        keys = [unpack(x) for x in table.column("keys").to_pylist()]
         values = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("values").to_pylist()])
         sizes = np.cumsum([len(x) for x in keys])
-        order = np.argsort(np.concatenate(keys))
-        ordered = np.concatenate(keys)[order]
+        joined = np.concatenate(keys)
+        order = np.argsort(joined)
+        ordered = joined[order]
         first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         results = np.empty_like(values)
         results[order] = np.repeat(ufunc.reduceat(values[order], first), np.diff(first, append=len(ordered)))
@@ -48,12 +49,21 @@ def combine(sent: DataFrame, ufunc: np.ufunc) -> DataFrame:
     return sent.groupBy("shard").applyInArrow(merge, "group int, shard int, results binary")
 
 
+def pack(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte: their high bytes hardly change, so they take little space when a shuffle compresses them."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
 def send(group: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
     """A group's sorted keys and their values as one row for each shard."""
     at = shard_of(keys, shards)
     filled = [i for i in range(shards) if at[i] < at[i + 1]]
     return pa.table({"shard": pa.array(filled, pa.int32()), "group": pa.array([group] * len(filled), pa.int32()),
-                     "keys": pa.array([keys[at[i]:at[i + 1]].tobytes() for i in filled], pa.binary()),
+                     "keys": pa.array([pack(keys[at[i]:at[i + 1]]) for i in filled], pa.binary()),
                      "values": pa.array([values[at[i]:at[i + 1]].astype(np.int64).tobytes() for i in filled], pa.binary())})
 
 

@@ -90,7 +90,7 @@ def vocabulary_size(documents: DataFrame) -> tuple[int, int]:
                 yield from exchange.send(0, tokens, counts, shards).select(["shard", "keys", "values"]).to_batches()
 
     def merge(table: pa.Table) -> pa.Table:
-        words = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]))
+        words = np.unique(np.concatenate([exchange.unpack(x) for x in table.column("keys").to_pylist()]))
         tokens = sum(int(np.frombuffer(x, np.int64).sum()) for x in table.column("values").to_pylist())
         return pa.table({"tokens": [tokens], "words": [len(words)]})
 

@@ -29,6 +29,8 @@ BASE = 0x9E3779B97F4A7C15
 FREQUENT = 1000
 # Bytes that one index covers, if a single part does not need more; it takes about 60 times as much memory.
 INDEXED = 1 << 20
+# Bytes that a task hashes at once, with about 100 times as much memory.
+SLICE = 1 << 19
 # Never part of UTF-8 text, so it ends a piece in the index.
 STOP = 255
 
@@ -44,7 +46,7 @@ class Strings:
     """Hashes of any substrings of ``data``, in constant time each."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = _powers(max(21, len(data).bit_length()))
+        powers, self.inverse = _powers(max(19, len(data).bit_length()))
         codes = mix(np.arange(1, 257, dtype=np.uint64))
         self.sums = np.r_[np.uint64(0), np.cumsum(codes[data] * powers[:len(data)])]
 
@@ -221,7 +223,7 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
 
     def parts(table: pa.Table) -> Iterator[tuple]:
         for batch in table.combine_chunks().to_batches():
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 data, bounds = text_bytes(part.column("text"))
                 yield part, data, bounds, *find_parts(data, bounds)
 
