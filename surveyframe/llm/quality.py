@@ -88,14 +88,19 @@ def divergence(counts: Column, total: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
+def _once(value: Column) -> Column:
+    """The value, computed here: explode() keeps the optimizer from copying it to every place that reads it."""
+    return F.explode(F.array(value))
+
+
 def repeated_window_words(words: Column, size: int = 3) -> Column:
     """How many words lie in a window of ``size`` words that occurs twice or more in the text."""
     hashes = F.transform(words, lambda word, i: F.struct(
         F.xxhash64(word, *[F.get(words, i + k) for k in range(1, size)]).alias("h"), i.alias("i")))
 
     def count(ordered: Column) -> Column:
-        repeated = F.filter(ordered, lambda x, j: (F.get(ordered, j - 1)["h"] == x["h"]) | (F.get(ordered, j + 1)["h"] == x["h"]))
-        at = F.transform(repeated, lambda x: x["i"])
+        following = F.filter(F.transform(ordered, lambda x, j: F.when(F.get(ordered, j + 1)["h"] == x["h"], j)), F.isnotnull)
+        at = F.flatten(F.transform(following, lambda j: F.array(F.get(ordered, j)["i"], F.get(ordered, j + 1)["i"])))
         covered = F.flatten(F.transform(at, lambda i: F.sequence(i, i + size - 1)))
         return F.size(F.array_distinct(covered))
 
@@ -118,7 +123,7 @@ def judge_quality(documents: DataFrame, references: dict[str, tuple[list[float],
     staged = documents.select(F.struct("*").alias("document")).withColumn("words", split_words(F.col("document.text")))
     staged = (staged.withColumn("common", F.filter("words", lambda w: w.isin(*WORDS))).withColumn("marks", _marks(text))
               .withColumn("word_chars", F.length(F.array_join("words", ""))))
-    staged = staged.withColumn("quality", F.struct(
+    staged = staged.select("document", _once(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         _characters(F.col("marks"), SYMBOLS).cast("long").alias("n_symbols"),
@@ -126,22 +131,21 @@ def judge_quality(documents: DataFrame, references: dict[str, tuple[list[float],
         repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
         _class_counts(text, F.col("marks"), F.col("word_chars")).alias("classes"),
         F.concat(F.transform(F.array(*map(F.lit, WORDS)), lambda w: F.size("common") - F.size(F.array_remove("common", w))),
-                 F.array(F.size("words") - F.size("common"))).cast("array<double>").alias("common")))
+                 F.array(F.size("words") - F.size("common"))).cast("array<double>").alias("common"))).alias("quality"))
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     nearest = lambda counts, total, i: (F.least(*[divergence(counts, total, r[i]) for r in references.values()], F.lit(1.0))
                                         if references else F.lit(0.0))
     long_enough = F.greatest(q["n_words"], F.lit(1))
-    staged = staged.withColumn("quality", F.struct(
+    staged = staged.select("document", _once(F.struct(
         *[q[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"),
         nearest(q["classes"], F.greatest(F.length(text), F.lit(1)), 0).alias("character_distance"),
-        nearest(q["common"], long_enough, 1).alias("word_distance")))
+        nearest(q["common"], long_enough, 1).alias("word_distance"))).alias("quality"))
     noise = 1 / F.sqrt(long_enough)
     near = ((q["character_distance"] <= CHARACTER_BASE + CHARACTER_SLACK * noise)
             & (q["word_distance"] <= WORD_BASE + WORD_SLACK * noise))
-    # A filter on the verdict must not be moved below this point, where it would compute all counts again: explode() stops it.
-    return staged.select("document", F.explode(F.array(q.withField("kept", ~q["base_failed"] & near))).alias("quality"))
+    return staged.select("document", _once(q.withField("kept", ~q["base_failed"] & near)).alias("quality"))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:

@@ -105,10 +105,15 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> Da
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
+# A word of Latin letters and the marks after it, which a tokenizer of words takes apart.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|]*)").fullmatch
+
+
 def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """From a tokenizer's JSON: encodes texts as little-endian unsigned 32-bit ids, without special tokens.
 
-    For tokenizers that drop white space and never join what it separates.
+    For tokenizers that lower all letters, drop white space, and join neither what it separates nor letters
+    with the marks after them.
     """
     import numpy as np
     from tokenizers import Tokenizer
@@ -120,14 +125,19 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     def encode(texts: list[str]) -> list[bytes]:
         return [np.asarray(x.ids, "<u4").tobytes() for x in encoder.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(words: set[str]) -> None:
+        halves = {word: (found[1].lower(), found[2]) for word in words if (found := PLAIN_WORD(word))}
+        new = list({half for pair in halves.values() for half in pair if half not in known} | (words - halves.keys()))
+        known.update(zip(new, encode(new)))
+        known.update((word, known[letters] + known[marks]) for word, (letters, marks) in halves.items())
+
     def encode_words(texts: list[str]) -> list[bytes]:
         if len(known) >= REMEMBERED:
             known.clear()
         # A special token's own string may hold white space or touch a word, so such texts are encoded whole.
         whole = {i for i, text in enumerate(texts) if any(s in text for s in specials)}
         split = [[] if i in whole else text.split() for i, text in enumerate(texts)]
-        new = list({word for words in split for word in words if word not in known})
-        known.update(zip(new, encode(new)))
+        learn({word for words in split for word in words if word not in known})
         found = [b"".join([known[word] for word in words]) for words in split]
         for i in whole:
             found[i] = encode([texts[i]])[0]
