@@ -88,18 +88,26 @@ def upsert_estimates(new_releases: DataFrame, table_path: str,
     (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("vintage").parquet(table_path))
     if quarantine_path:
-        (quarantined_estimates(merged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("vintage").parquet(quarantine_path))
+        bad = quarantined_estimates(merged)
+        known = _read_table(spark, quarantine_path)
+        if known is not None:
+            bad = bad.unionByName(known.join(merged.select("vintage").distinct(), "vintage", "left_anti"))
+        # Written whole, so a vintage whose values were all corrected leaves the side table.
+        bad.checkpoint().write.mode("overwrite").parquet(quarantine_path)
 
 
-def _read_stored_releases(spark: SparkSession, table_path: str) -> DataFrame | None:
+def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(table_path)
-    except Exception as exc:
+        return spark.read.parquet(path)
+    except Exception as exc:  # the table does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return stored.select(*ESTIMATE_KEY, "display_label", F.lit(None).cast("string").alias("geoid2"),
+
+
+def _read_stored_releases(spark: SparkSession, table_path: str) -> DataFrame | None:
+    stored = _read_table(spark, table_path)
+    return None if stored is None else stored.select(*ESTIMATE_KEY, "display_label", F.lit(None).cast("string").alias("geoid2"),
                          F.col("estimate_text").alias("estimate"), F.col("moe_text").alias("moe"),
                          "released_at")
 

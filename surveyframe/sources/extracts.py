@@ -208,38 +208,46 @@ def orphan_rows(persons: DataFrame, batches: DataFrame) -> DataFrame:
 
 def ingest_person_batches(persons: DataFrame, batches: DataFrame, table_path: str,
                           quarantine_path: str | None = None) -> DataFrame:
-    """Load current batches into a person table, each batch exactly once.
-
-    The table is partitioned by ``year`` and ``batch_id``. A batch's rows are
-    written with dynamic partition overwrite, so loading it again replaces
-    the same partition instead of adding rows; a batch already present is
-    skipped, so a job stopped part-way resumes where it left off. Superseded
-    batches stay on disk but are excluded by :func:`read_person_table`.
-    Quarantined rows (with their reason) go to ``quarantine_path`` the same
-    way. Returns the ids of the batches this call loaded.
+    """Load current batches into a person table; every row is stored once, whenever it arrives.
+
+    The table is partitioned by ``year`` and ``batch_id``. Delivered rows are
+    merged with what the table holds of their batches, and a batch is written
+    again (dynamic partition overwrite) if that adds rows, so late rows of a
+    loaded batch are not lost and loading the same rows again changes nothing.
+    Superseded batches stay on disk but are excluded by :func:`read_person_table`.
+    Quarantined rows (with their reason) go to ``quarantine_path`` the same way,
+    before the persons: a job stopped in between loads its batches again.
+    Returns the ids of the batches this call wrote.
     """
     spark = persons.sparkSession
     checkpoint_root(spark)
-    loaded = _loaded_batches(spark, table_path)
-    todo = current_batches(batches).select("batch_id")
-    if loaded is not None:
-        todo = todo.join(loaded, "batch_id", "left_anti")
-    todo_ids = todo.select(F.col("batch_id").alias("_todo"))
-    new_rows = (persons.join(todo_ids, persons["batch_id"] == todo_ids["_todo"], "left_semi")
-                .dropDuplicates()
-                .checkpoint())
-    (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "batch_id").parquet(table_path))
+    current = current_batches(batches).select(F.col("batch_id").alias("_current"))
+    rows = persons.join(current, persons["batch_id"] == current["_current"], "left_semi")
+    stored = _stored_persons(spark, table_path)
+    if stored is not None:
+        delivered = rows.select("batch_id").distinct()
+        rows = rows.unionByName(stored.select(*rows.columns).join(delivered, "batch_id", "left_semi").select(*rows.columns))
+    rows = rows.dropDuplicates().checkpoint()
+    if stored is not None:
+        before = stored.groupBy("batch_id").agg(F.count("*").alias("_before"))
+        grown = (rows.groupBy("batch_id").agg(F.count("*").alias("_now")).join(before, "batch_id", "left")
+                 .where(F.col("_now") > F.coalesce("_before", F.lit(0))).select("batch_id"))
+        rows = rows.join(grown, "batch_id", "left_semi").select(*rows.columns).checkpoint()
     if quarantine_path:
-        (new_rows.withColumn("reason", validation_reason()).where(F.col("reason").isNotNull())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "batch_id").parquet(quarantine_path))
-    return new_rows.select("batch_id").distinct()
+        _overwrite_batches(rows.withColumn("reason", validation_reason()).where(F.col("reason").isNotNull()), quarantine_path)
+    _overwrite_batches(rows, table_path)
+    return rows.select("batch_id").distinct()
 
 
-def _loaded_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
+def _overwrite_batches(rows: DataFrame, path: str) -> None:
+    """Replace the partitions that ``rows`` holds; rebalancing gives each a few files of even size."""
+    (rows.hint("rebalance", F.col("year"), F.col("batch_id")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "batch_id").parquet(path))
+
+
+def _stored_persons(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(PERSON_RECORDS).parquet(table_path).select("batch_id").distinct()
+        return spark.read.schema(PERSON_RECORDS).parquet(table_path)
     except Exception as exc:  # the table does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None

@@ -14,10 +14,18 @@ from surveyframe.sources.tables import PERSON_RECORDS, SCHEMAS, table_path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA",
-             comment: str | None = None) -> DataFrame:
-    """Read CSV files with a header row and a declared schema; ``null_value`` marks missing cells."""
-    reader = (spark.read.schema(schema).option("header", True).option("nullValue", null_value)
+             comment: str | None = None, malformed: str | None = None) -> DataFrame:
+    """Read CSV files with a header row and a declared schema; ``null_value`` marks missing cells.
+
+    A header whose names differ from the schema, or come in another order, is an error. ``malformed``
+    names an extra column that holds the text of rows with unreadable values, and null for all others.
+    """
+    if malformed:
+        schema = T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])
+    reader = (spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("nullValue", null_value)
               .option("emptyValue", None).option("mode", "PERMISSIVE"))
+    if malformed:
+        reader = reader.option("columnNameOfCorruptRecord", malformed)
     if comment:
         reader = reader.option("comment", comment)
     return reader.csv(path)
