@@ -28,9 +28,9 @@ BASE = 0x9E3779B97F4A7C15
 # Parts that occur more often than this are not indexed.
 FREQUENT = 1000
 # Bytes that one index covers, if a single part does not need more; it takes about 60 times as much memory.
-INDEXED = 1 << 20
+INDEXED = 1 << 19
 # Bytes that a task hashes at once, with about 100 times as much memory.
-SLICE = 1 << 19
+SLICE = 1 << 18
 # Never part of UTF-8 text, so it ends a piece in the index.
 STOP = 255
 
@@ -46,7 +46,7 @@ class Strings:
     """Hashes of any substrings of ``data``, in constant time each."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = _powers(max(19, len(data).bit_length()))
+        powers, self.inverse = _powers(max(18, len(data).bit_length()))
         codes = mix(np.arange(1, 257, dtype=np.uint64))
         self.sums = np.r_[np.uint64(0), np.cumsum(codes[data] * powers[:len(data)])]
 
@@ -172,7 +172,9 @@ def compare_pieces(table: pa.Table) -> pa.Table:
 
     A piece around a frequent part comes without its text and has the negative of its windows.
     """
-    rows = table.to_pylist()
+    # The texts are most of what was sent, so they are read where they lie.
+    texts = text_bytes(table.column("texts").combine_chunks())[0]
+    rows = table.drop_columns(["texts"]).to_pylist()
     arrays = [{k: np.frombuffer(row[k], np.int64 if k in ("counts", "windows") else np.uint64) for k in ("parts", "hashes", "counts", "windows")} for row in rows]
     joined = {k: np.concatenate([a[k] for a in arrays]) for k in arrays[0]}
     hashes, first, inverse = np.unique(joined["hashes"], return_index=True, return_inverse=True)
@@ -180,7 +182,7 @@ def compare_pieces(table: pa.Table) -> pa.Table:
     counted = joined["windows"] < 0
     indexed = np.flatnonzero(np.isin(joined["parts"][first], np.unique(joined["parts"][first[single & ~counted[first]]])))
     lengths = np.where(counted, 0, joined["windows"] + SIZE - 1)
-    texts, starts = b"".join(row["texts"] for row in rows), np.cumsum(lengths) - lengths
+    starts = np.cumsum(lengths) - lengths
     begin, end = np.zeros(len(hashes), np.int64), np.where(single, 0, np.abs(joined["windows"][first]))
     more = []
     # Only pieces with the same part have strings in common, so they are indexed part by part.
@@ -192,7 +194,7 @@ def compare_pieces(table: pa.Table) -> pa.Table:
         cut = np.searchsorted(same, same[min(full, len(same) - 1)], side="left") if full < len(same) else full
         until = cut if cut > at else np.searchsorted(same, same[at], side="right")
         own = indexed[at:until]
-        for i, marks in zip(own, repeated_windows([texts[starts[j]:starts[j] + lengths[j]] for j in first[own]])):
+        for i, marks in zip(own, repeated_windows([texts[starts[j]:starts[j] + lengths[j]].tobytes() for j in first[own]])):
             if single[i] and marks.any():
                 edges = np.flatnonzero(np.diff(np.r_[0, marks, 0]))
                 begin[i], end[i] = edges[:2]
@@ -232,7 +234,7 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
         return exchange.distinct(chosen, np.ones(len(chosen), np.int64), np.add)
 
     def send_pieces(table: pa.Table, answers: pa.Table) -> pa.Table:
-        counts, columns, texts = exchange.received(answers), [], []
+        counts, columns, views = exchange.received(answers), [], []
         keys = count_parts(table)[0]
         frequent = keys[counts > FREQUENT]
         for _, data, _, strings, starts, numbers, least, _ in parts(table):
@@ -240,27 +242,33 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
             if len(pieces.starts):
                 own = np.flatnonzero(counts[np.searchsorted(keys, pieces.parts)] > 1)
                 known = np.isin(pieces.parts[own], frequent)
-                columns.append([pieces.starts[own], np.where(known, -1, pieces.windows[own]), pieces.parts[own], pieces.hashes[own]])
-                whole = data.tobytes()
-                texts += [whole[a:a + n + SIZE - 1] if n > 0 else b"" for a, n in zip(columns[-1][0].tolist(), columns[-1][1].tolist())]
-        if not texts:
+                columns.append([np.full(len(own), len(views)), pieces.starts[own], np.where(known, -1, pieces.windows[own]),
+                                pieces.parts[own], pieces.hashes[own]])
+                views.append(memoryview(data))
+        if not any(len(column[0]) for column in columns):
             return pa.table({name: pa.array([], kind) for name, kind in zip(
                 ("shard", "group", "parts", "hashes", "counts", "windows", "texts"), (pa.int32(), pa.int32(), *[pa.binary()] * 5))})
-        _, windows, found, hashes = map(np.concatenate, zip(*columns))
+        places, starts, windows, found, hashes = map(np.concatenate, zip(*columns))
         hashes, first, repeats = np.unique(hashes, return_index=True, return_counts=True)
         # In the order of the texts within a shard, as neighbouring pieces overlap and then take little space.
         order = np.argsort(first)
         hashes, first, repeats = hashes[order], first[order], repeats[order]
         target = (np.where(windows[first] < 0, hashes, found[first]) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        rows = []
+        rows, texts, bounds = [], bytearray(), [0]
         for shard in np.unique(target):
             own = np.flatnonzero(target == shard)
             rows.append((int(shard), found[first[own]].tobytes(), hashes[own].tobytes(), repeats[own].astype(np.int64).tobytes(),
-                         windows[first[own]].astype(np.int64).tobytes(), b"".join([texts[i] for i in first[own]])))
+                         windows[first[own]].astype(np.int64).tobytes()))
+            # Pieces overlap, so their texts take several times the space of the documents: they are copied once only.
+            filled = first[own][windows[first[own]] > 0]
+            texts += b"".join([views[i][a:b] for i, a, b in zip(
+                places[filled].tolist(), starts[filled].tolist(), (starts[filled] + windows[filled] + SIZE - 1).tolist())])
+            bounds.append(len(texts))
         numbers, *packed = zip(*rows)
         group = table.column("group")[0].as_py()
         return pa.table({"shard": pa.array(numbers, pa.int32()), "group": pa.array([group] * len(rows), pa.int32()),
-                         **{name: pa.array(column, pa.binary()) for name, column in zip(("parts", "hashes", "counts", "windows", "texts"), packed)}})
+                         **{name: pa.array(column, pa.binary()) for name, column in zip(("parts", "hashes", "counts", "windows"), packed)},
+                         "texts": pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.array(bounds, np.int32)), pa.py_buffer(texts)])})
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         spans = np.frombuffer(b"".join(answers.column("spans").to_pylist()), np.int64).reshape(-1, 3)
