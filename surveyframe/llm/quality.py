@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveyframe.session import scratch_path
+
 # White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -57,24 +59,18 @@ def _class_counts(text: Column, marks: Column, word_chars: Column) -> Column:
                    F.length(text) - word_chars).cast("array<double>")
 
 
-def language_references(documents: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+def language_references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Per language: shares of the character classes, and of each common word and all other words.
 
-    Counted over all documents of the languages in COMMON_WORDS, so there are at most as many
+    Summed over all measured documents of the languages in COMMON_WORDS, so there are at most as many
     references; a language without words has none.
     """
-    known = documents.where(F.col("lang").isin(*COMMON_WORDS)).select("lang", F.coalesce("text", F.lit("")).alias("text"))
-    known = known.withColumn("words", split_words(F.col("text"))).withColumn("marks", _marks(F.col("text")))
-    counts = _class_counts(F.col("text"), F.col("marks"), F.length(F.array_join("words", "")))
-    classes = {row.lang: row[1:] for row in known.select("lang", counts.alias("n"))
-               .groupBy("lang").agg(*[F.sum(F.col("n")[i]) for i in range(6)]).collect()}
-    found: dict[str, dict[str | None, int]] = {}
-    words = known.select("lang", F.explode("words").alias("word"))
-    word = F.when(F.col("word").isin(*WORDS), F.col("word"))
-    for row in words.groupBy("lang", word.alias("word")).count().collect():
-        found.setdefault(row.lang, {})[row.word] = row["count"]
-    return {lang: ([n / sum(classes[lang]) for n in classes[lang]],
-                   [counts.get(w, 0) / sum(counts.values()) for w in [*WORDS, None]]) for lang, counts in found.items()}
+    lang, classes, common = (F.col(f"quality.{name}") for name in ("lang", "classes", "common"))
+    sums = lambda counts, size: F.array(*[F.sum(counts[i]) for i in range(size)])
+    rows = (measured.where(lang.isin(*COMMON_WORDS)).groupBy(lang.alias("lang"))
+            .agg(sums(classes, 6).alias("classes"), sums(common, len(WORDS) + 1).alias("common")).collect())
+    return {row.lang: tuple([n / sum(counts) for n in counts] for counts in (row.classes, row.common))
+            for row in rows if sum(row.common)}
 
 
 def divergence(counts: Column, total: Column, reference: list[float]) -> Column:
@@ -95,59 +91,73 @@ def _once(value: Column) -> Column:
 
 def repeated_window_words(words: Column, size: int = 3) -> Column:
     """How many words lie in a window of ``size`` words that occurs twice or more in the text."""
-    hashes = F.transform(words, lambda word, i: F.struct(
-        F.xxhash64(word, *[F.get(words, i + k) for k in range(1, size)]).alias("h"), i.alias("i")))
+    windows = F.arrays_zip(words, *[F.slice(words, k + 1, F.size(words)) for k in range(1, size)])
+    hashes = F.transform(windows, lambda window, i: F.struct(F.xxhash64(window).alias("h"), i.alias("i")))
 
     def count(ordered: Column) -> Column:
-        following = F.filter(F.transform(ordered, lambda x, j: F.when(F.get(ordered, j + 1)["h"] == x["h"], j)), F.isnotnull)
-        at = F.flatten(F.transform(following, lambda j: F.array(F.get(ordered, j)["i"], F.get(ordered, j + 1)["i"])))
-        covered = F.flatten(F.transform(at, lambda i: F.sequence(i, i + size - 1)))
+        repeated = F.filter(ordered, lambda x, j: (F.get(ordered, j + 1)["h"] == x["h"]) | (F.get(ordered, j - 1)["h"] == x["h"]))
+        covered = F.flatten(F.transform(repeated, lambda x: F.sequence(x["i"], x["i"] + size - 1)))
         return F.size(F.array_distinct(covered))
 
     counted = F.transform(F.array(F.sort_array(hashes)), count)[0]
     return F.when(F.size(words) > size, counted).otherwise(0)
 
 
-def judge_quality(documents: DataFrame, references: dict[str, tuple[list[float], list[float]]] | None = None) -> DataFrame:
-    """Every input row as the struct ``document``, with a struct ``quality`` of its counts, distances and verdict.
+def measure(documents: DataFrame, *carried: Column) -> DataFrame:
+    """The carried columns of every document, with a struct ``quality`` of its language and all its counts."""
+    text = F.coalesce("text", F.lit(""))
+    staged = documents.select(*carried, F.struct("lang", text.alias("text"), split_words(text).alias("words")).alias("quality"))
+    text, words = F.col("quality.text"), F.col("quality.words")
+    names = [name for name in staged.columns if name != "quality"]
+    staged = staged.select(*names, _once(F.struct(
+        "quality.*", F.filter(words, lambda w: w.isin(*WORDS)).alias("common"), _marks(text).alias("marks"),
+        F.length(F.array_join(words, "")).alias("word_chars"))).alias("quality"))
+    common, marks, word_chars = (F.col(f"quality.{name}") for name in ("common", "marks", "word_chars"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return staged.select(*names, _once(F.struct(
+        "quality.lang",
+        F.length(text).alias("n_chars"),
+        F.size(words).cast("long").alias("n_words"),
+        word_chars.cast("long").alias("word_chars"),
+        _characters(marks, SYMBOLS).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        repeated_window_words(words).cast("long").alias("n_repeat_words"),
+        _class_counts(text, marks, word_chars).alias("classes"),
+        F.concat(F.transform(F.array(*map(F.lit, WORDS)), lambda w: F.size(common) - F.size(F.array_remove(common, w))),
+                 F.array(F.size(words) - F.size(common))).cast("array<double>").alias("common"))).alias("quality"))
+
+
+def judge_quality(documents: DataFrame, *carried: Column) -> DataFrame:
+    """The carried columns of every input row, with a struct ``quality`` of its counts, distances and verdict.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one of the text),
     n_repeat_words (words in three-word windows found twice or more), base_failed (under 50 words, or
     over half of them repeated), character_distance and word_distance (to the nearest reference), kept.
     A null text counts as empty and fails; repeated rows are judged alike. Without any reference (no
-    text of a known language) only the base rules count.
+    text of a known language) only the base rules count. The counts serve both the references and the
+    verdicts, so they are written to the checkpoint folder once.
     """
-    references = language_references(documents) if references is None else references
-    text = F.coalesce("document.text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    staged = documents.select(F.struct("*").alias("document")).withColumn("words", split_words(F.col("document.text")))
-    staged = (staged.withColumn("common", F.filter("words", lambda w: w.isin(*WORDS))).withColumn("marks", _marks(text))
-              .withColumn("word_chars", F.length(F.array_join("words", ""))))
-    staged = staged.select("document", _once(F.struct(
-        F.size("words").cast("long").alias("n_words"),
-        F.col("word_chars").cast("long").alias("word_chars"),
-        _characters(F.col("marks"), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        _class_counts(text, F.col("marks"), F.col("word_chars")).alias("classes"),
-        F.concat(F.transform(F.array(*map(F.lit, WORDS)), lambda w: F.size("common") - F.size(F.array_remove("common", w))),
-                 F.array(F.size("words") - F.size("common"))).cast("array<double>").alias("common"))).alias("quality"))
+    path = scratch_path(documents.sparkSession, "quality")
+    measure(documents, *carried).write.parquet(path)
+    staged = documents.sparkSession.read.parquet(path)
+    references = language_references(staged)
+    names = [name for name in staged.columns if name != "quality"]
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     nearest = lambda counts, total, i: (F.least(*[divergence(counts, total, r[i]) for r in references.values()], F.lit(1.0))
                                         if references else F.lit(0.0))
     long_enough = F.greatest(q["n_words"], F.lit(1))
-    staged = staged.select("document", _once(F.struct(
+    staged = staged.select(*names, _once(F.struct(
         *[q[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"),
-        nearest(q["classes"], F.greatest(F.length(text), F.lit(1)), 0).alias("character_distance"),
+        nearest(q["classes"], F.greatest(q["n_chars"], F.lit(1)), 0).alias("character_distance"),
         nearest(q["common"], long_enough, 1).alias("word_distance"))).alias("quality"))
     noise = 1 / F.sqrt(long_enough)
     near = ((q["character_distance"] <= CHARACTER_BASE + CHARACTER_SLACK * noise)
             & (q["word_distance"] <= WORD_BASE + WORD_SLACK * noise))
-    return staged.select("document", _once(q.withField("kept", ~q["base_failed"] & near)).alias("quality"))
+    return staged.select(*names, _once(q.withField("kept", ~q["base_failed"] & near)).alias("quality"))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    return judge_quality(documents).where("quality.kept").select("document.*")
+    return judge_quality(documents, F.struct("*").alias("document")).where("quality.kept").select("document.*")

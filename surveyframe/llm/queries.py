@@ -33,7 +33,7 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Repetition and symbol counts of every document, and whether it reads like its language."""
-    return quality.judge_quality(_table(spark, root, "documents")).select("document.doc_id", "quality.*")
+    return quality.judge_quality(_table(spark, root, "documents"), F.col("doc_id")).select("doc_id", "quality.*")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

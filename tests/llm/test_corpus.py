@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from surveyframe.llm import (chat, decontamination, language_model, near_duplicates, packing, quality, repeated_bytes,
                              repeated_passages, tokens, toxicity)
@@ -51,7 +52,7 @@ def test_contaminated_words(spark, documents, empty):
 
 
 def test_quality_counts(documents, empty):
-    for row in quality.judge_quality(documents).collect():
+    for row in quality.judge_quality(documents, F.struct("*").alias("document")).collect():
         split = re.findall(r"[^\x20\x09-\x0D]+", row.document.text or "")
         windows = Counter(zip(split, split[1:], split[2:]))
         repeated = {i + k for i, w in enumerate(zip(split, split[1:], split[2:])) if windows[w] > 1 for k in range(3)}
