@@ -31,6 +31,10 @@ FREQUENT = 1000
 INDEXED = 1 << 19
 # Bytes that a task hashes at once, with about 100 times as much memory.
 SLICE = 1 << 18
+# Pieces take several times the space of their documents, so they are compared in this many shards for each partition.
+FINER = 4
+# Rows of pieces that are handed to Spark at a time.
+HANDED = 16
 # Never part of UTF-8 text, so it ends a piece in the index.
 STOP = 255
 
@@ -220,7 +224,7 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
     all copies of a passage go. ``kept`` may begin or end within a character. A null text counts as empty;
     repeated rows repeat each other; texts under 200 bytes stay whole.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = FINER * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = exchange.deal(documents, *carried)
 
     def parts(table: pa.Table) -> Iterator[tuple]:
@@ -266,9 +270,10 @@ def remove_repeated_bytes(documents: DataFrame, *carried: Column) -> DataFrame:
             bounds.append(len(texts))
         numbers, *packed = zip(*rows)
         group = table.column("group")[0].as_py()
-        return pa.table({"shard": pa.array(numbers, pa.int32()), "group": pa.array([group] * len(rows), pa.int32()),
+        sent = pa.table({"shard": pa.array(numbers, pa.int32()), "group": pa.array([group] * len(rows), pa.int32()),
                          **{name: pa.array(column, pa.binary()) for name, column in zip(("parts", "hashes", "counts", "windows"), packed)},
                          "texts": pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.array(bounds, np.int32)), pa.py_buffer(texts)])})
+        return pa.Table.from_batches(sent.to_batches(max_chunksize=HANDED))
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         spans = np.frombuffer(b"".join(answers.column("spans").to_pylist()), np.int64).reshape(-1, 3)
