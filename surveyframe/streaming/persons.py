@@ -1,9 +1,9 @@
 """Streaming person totals and flagship shares, with superseded batches retracted.
 
-Person rows arrive as a stream in ``ingested_at`` order. Exact copies are
-dropped with a watermarked deduplication on the copy key (copies share
-their ``ingested_at``), so its state is bounded by the watermark delay.
-Running aggregates are kept per batch, never across batches, so a batch
+Person rows may arrive in any order and however late. Exact copies are
+dropped by a deduplication that remembers the copy key of every row, so
+its state grows with the table and belongs on disk: the cluster settings
+of :mod:`surveyframe.session` name the RocksDB state store. Running aggregates are kept per batch, never across batches, so a batch
 later superseded by a resend is retracted simply by leaving it out when
 the totals are read against the batch manifest. The state, the
 checkpoint and an idempotent epoch sink make a restart resume without
@@ -26,8 +26,6 @@ from surveyframe.sources.extracts import COPY_KEY, current_batches
 from surveyframe.sources.tables import PERSON_RECORDS
 from surveyframe.streaming.sinks import latest_by_key, run_update_stream
 
-DEFAULT_DELAY = "7 days"
-
 # DuckDB statement of the final streamed totals: distinct current rows per year and state.
 PERSON_TOTALS_SQL = """
 WITH latest AS (
@@ -52,22 +50,18 @@ def read_person_stream(spark: SparkSession, path: str, files_per_trigger: int =
             .parquet(path))
 
 
-def _deduplicated(stream: DataFrame, delay: str) -> DataFrame:
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(COPY_KEY)
-
-
-def person_totals_aggregate(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def person_totals_aggregate(stream: DataFrame) -> DataFrame:
     """Running rows, weight and missing-weight count per batch, year and state."""
-    return (_deduplicated(stream, delay).groupBy("batch_id", "year", "statefip").agg(
+    return (stream.dropDuplicates(COPY_KEY).groupBy("batch_id", "year", "statefip").agg(
         F.count(F.lit(1)).alias("persons"),
         F.sum("perwt").alias("weight"),
         F.count_if(F.col("perwt").isNull()).alias("missing")))
 
 
 def start_person_totals(stream: DataFrame, table_path: str, checkpoint: str,
-                        delay: str = DEFAULT_DELAY, available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Start the person-totals stream, logging changed totals to ``table_path``."""
-    return run_update_stream(person_totals_aggregate(stream, delay), table_path, checkpoint,
+    return run_update_stream(person_totals_aggregate(stream), table_path, checkpoint,
                              available_now=available_now)
 
 
@@ -91,8 +85,7 @@ def _row_class(married_codes=MARRIED_CODES) -> Column:
     ], "Other")
 
 
-def household_slices_aggregate(stream: DataFrame, delay: str = DEFAULT_DELAY,
-                               years=SELECTED_YEARS) -> DataFrame:
+def household_slices_aggregate(stream: DataFrame, years=SELECTED_YEARS) -> DataFrame:
     """Per batch and household: weight, rows and missing weights of each row class, and partners.
 
     The living arrangement of a head without spouse depends on whether the
@@ -100,7 +93,8 @@ def household_slices_aggregate(stream: DataFrame, delay: str = DEFAULT_DELAY,
     ``Pending`` until the slices are read. ``years=None`` keeps every year.
     """
     keep = cohort_filter() if years is None else cohort_filter() & selected_year(F.col("year"), years)
-    cohort = _deduplicated(stream, delay).where(keep)
+    # Filtered first, so that only copy keys of the cohort are remembered.
+    cohort = stream.where(keep).dropDuplicates(COPY_KEY)
     cls = F.coalesce(_row_class(), F.lit("Unknown"))
     w = F.col("perwt")
     aggs = [F.count_if(F.col("related") == UNMARRIED_PARTNER).alias("partners")]
@@ -112,10 +106,9 @@ def household_slices_aggregate(stream: DataFrame, delay: str = DEFAULT_DELAY,
 
 
 def start_household_slices(stream: DataFrame, table_path: str, checkpoint: str,
-                           delay: str = DEFAULT_DELAY, available_now: bool = True,
-                           years=SELECTED_YEARS) -> StreamingQuery:
+                           available_now: bool = True, years=SELECTED_YEARS) -> StreamingQuery:
     """Start the flagship stream, logging changed household slices to ``table_path``."""
-    return run_update_stream(household_slices_aggregate(stream, delay, years), table_path, checkpoint,
+    return run_update_stream(household_slices_aggregate(stream, years), table_path, checkpoint,
                              available_now=available_now)
 
 

@@ -74,3 +74,25 @@ def test_streamed_totals_match_statement(spark, sf0001, tmp_path):
     columns, expected = duckdb_rows(sf0001, stream.PERSON_TOTALS_SQL)
     assert got.columns == columns
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_rows_count_however_late_they_arrive(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from surveyframe.plans.living import home_vs_married
+    from surveyframe.sources.tables import read_table
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    source, totals, slices = (str(tmp_path / name) for name in ("in", "totals", "slices"))
+    persons = read_table(spark, sf0001, "person_records")
+    middle = persons.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    # The newer half is streamed to its end before the older half arrives.
+    for part in (persons.where(F.col("ingested_at") > middle), persons.where(F.col("ingested_at") <= middle)):
+        part.write.mode("append").parquet(source)
+        _run(spark, stream.start_person_totals, source, totals, str(tmp_path / "ck1"))
+        _run(spark, stream.start_household_slices, source, slices, str(tmp_path / "ck2"))
+    batches = read_table(spark, sf0001, "extract_batches")
+    _, expected = duckdb_rows(sf0001, stream.PERSON_TOTALS_SQL)
+    assert_same_rows([tuple(r) for r in stream.person_totals(spark, totals, batches).collect()], expected)
+    shares = stream.home_vs_married_from_slices(spark, slices, batches)
+    assert_same_rows([tuple(r) for r in shares.collect()], [tuple(r) for r in home_vs_married(spark, sf0001).collect()])
