@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.binning import level_order
 from surveyframe.functions.survey import (
-    AGE_LABELS, ARRANGEMENTS, age_group, college, employment_label, job_status,
+    AGE_LABELS, ARRANGEMENTS, CHILD, age_group, college, employment_label, job_status,
     selected_year, sex_label,
 )
 from surveyframe.operators.cohort import (
@@ -176,12 +176,12 @@ def home_vs_married_by_job(spark: SparkSession, root: str, first_year: int = 198
 
 
 def _at_age(spark: SparkSession, root: str, age: int, columns: Sequence[str]) -> DataFrame:
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt", *columns])
-    return cohort.where(F.col("age") == age)
+    """Cohort rows of one age; children of the head are at Home whoever else lives there, so no partner is looked up."""
+    return load_current_persons(spark, root, ["year", "relate", "perwt", *columns], cohort_filter() & (F.col("age") == age))
 
 
 def _home_rate() -> Column:
-    return weighted_rate(F.col("arrangement") == F.lit("Home"), F.col("perwt"))
+    return weighted_rate(F.col("relate") == CHILD, F.col("perwt"))
 
 
 def home_rate_at_25(spark: SparkSession, root: str, age: int = 25) -> DataFrame:
@@ -198,7 +198,7 @@ def home_rate_at_25_by_sex(spark: SparkSession, root: str, age: int = 25) -> Dat
 def home_rate_at_25_wide(spark: SparkSession, root: str, age: int = 25) -> DataFrame:
     """Home rate at ``age`` per year with one column per sex, from one grouped aggregate."""
     people = _at_age(spark, root, age, ["sex"])
-    home = F.col("arrangement") == F.lit("Home")
+    home = F.col("relate") == CHILD
     return people.groupBy("year").agg(*[
         weighted_rate(home, F.col("perwt"), where=F.col("sex") == code).alias(name)
         for code, name in ((1, "Men"), (2, "Women"))])
