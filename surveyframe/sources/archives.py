@@ -59,21 +59,28 @@ def read_zip_csv(spark: SparkSession, path: str, member: str, columns: Sequence[
     return files.select("path", "content").mapInPandas(parse, schema)
 
 
-# Column names of the zipped county income exports: geography id, area key,
-# area name, and the median household income estimate and its margin.
+# Column names of the zipped county exports: geography id, area key, area name,
+# and the estimate and its margin.
 INCOME_EXPORT_COLUMNS = ("GEO.id", "GEO.id2", "GEO.display-label", "HC02_EST_VC02", "HC02_MOE_VC02")
 
 
+# Exports are named after the last two digits of their vintage, their span and what they hold.
+EXPORT_NAME = r"ACS_(\d\d)_(\d)YR_(.+)_with_ann\.csv$"
+
+
 def read_income_exports(spark: SparkSession, path: str, member: str = "*_with_ann.csv",
                         skip_rows: int = 1) -> DataFrame:
-    """County median household income from zipped exports, typed.
+    """County estimates from zipped exports, typed.
 
-    Output: ``archive``, ``member``, ``geoid`` (the 5-digit key after the
-    geography marker), ``display_label``, ``estimate`` and ``moe`` as numbers.
+    Output: ``archive``, ``member``, ``vintage``, ``span`` and ``variable`` (from the
+    member's name, null where it does not tell them), ``geoid`` (the 5-digit key after
+    the geography marker), ``display_label``, ``estimate`` and ``moe`` as numbers.
     """
     raw = read_zip_csv(spark, path, member, INCOME_EXPORT_COLUMNS, skip_rows)
+    part = lambda i: F.nullif(F.regexp_extract("member", EXPORT_NAME, i), F.lit(""))
     return raw.select(
-        "archive", "member",
+        "archive", "member", (part(1).cast("int") + 2000).alias("vintage"), part(2).cast("int").alias("span"),
+        part(3).alias("variable"),
         F.coalesce(key_after_marker(F.col("`GEO.id`")), F.col("`GEO.id2`")).alias("geoid"),
         F.col("`GEO.display-label`").alias("display_label"),
         parse_published(F.col("HC02_EST_VC02")).alias("estimate"),
