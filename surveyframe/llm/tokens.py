@@ -105,6 +105,9 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> Da
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
+# Control characters that split() takes as white space, but a tokenizer of words gives ids.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 # A word of Latin letters and the marks after it, which a tokenizer of words takes apart.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|]*)").fullmatch
 
@@ -119,7 +122,7 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_str(tokenizer)
-    specials = [token.content for token in encoder.get_added_tokens_decoder().values()]
+    unsplit = [*SEPARATORS, *(token.content for token in encoder.get_added_tokens_decoder().values())]
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
@@ -134,8 +137,9 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     def encode_words(texts: list[str]) -> list[bytes]:
         if len(known) >= REMEMBERED:
             known.clear()
-        # A special token's own string may hold white space or touch a word, so such texts are encoded whole.
-        whole = {i for i, text in enumerate(texts) if any(s in text for s in specials)}
+        # A special token's own string may hold white space or touch a word, and separators are no white space
+        # to the tokenizer, so texts with either are encoded whole.
+        whole = {i for i, text in enumerate(texts) if any(s in text for s in unsplit)}
         split = [[] if i in whole else text.split() for i, text in enumerate(texts)]
         learn({word for words in split for word in words if word not in known})
         found = [b"".join([known[word] for word in words]) for words in split]

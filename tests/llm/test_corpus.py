@@ -91,6 +91,20 @@ def test_packed_pieces_hold_every_token_once(documents, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+@needs_tokenizers
+def test_separator_characters_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = tokens.word_encoder(file.read())
+    # Made-up texts with each control character that Python, but not the tokenizer, takes as white space.
+    texts = ["alpha beta", *(f"alpha{c}beta {c} gamma{c}" for c in "\x1c\x1d\x1e\x1f")]
+    encoder = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == [
+        encoder.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @needs_tokenizers
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold the template's own marks.
