@@ -20,7 +20,7 @@ from surveyframe.session import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like prose of a known language."""
+    """Documents that read like prose of a known language, and those of other languages that are long and varied enough."""
     return keep_good(docs)
 
 

@@ -3,7 +3,8 @@
 A document is compared with a reference for each language: the shares of
 character classes and of common words over all documents of that language.
 The Jensen-Shannon distance to the nearest reference says how far the
-document is from prose of any known language.
+document is from prose of any known language. Documents in other languages
+are judged by their repetition and length alone.
 """
 
 from __future__ import annotations
@@ -133,8 +134,9 @@ def judge_quality(documents: DataFrame, *carried: Column) -> DataFrame:
     Fields: n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one of the text),
     n_repeat_words (words in three-word windows found twice or more), base_failed (under 50 words, or
     over half of them repeated), character_distance and word_distance (to the nearest reference), kept.
-    A null text counts as empty and fails; repeated rows are judged alike. Without any reference (no
-    text of a known language) only the base rules count. The counts serve both the references and the
+    A null text counts as empty and fails; repeated rows are judged alike. Only the base rules count for
+    a document whose language has no reference; its distances are given all the same. One that names no
+    language must be near some reference, if there is any. The counts serve both the references and the
     verdicts, so they are written to the checkpoint folder once.
     """
     path = scratch_path(documents.sparkSession, "quality")
@@ -150,12 +152,13 @@ def judge_quality(documents: DataFrame, *carried: Column) -> DataFrame:
     staged = staged.select(*names, _once(F.struct(
         *[q[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"),
+        (q["lang"].isNull() | q["lang"].isin(*references)).alias("compared"),
         nearest(q["classes"], F.greatest(q["n_chars"], F.lit(1)), 0).alias("character_distance"),
         nearest(q["common"], long_enough, 1).alias("word_distance"))).alias("quality"))
     noise = 1 / F.sqrt(long_enough)
     near = ((q["character_distance"] <= CHARACTER_BASE + CHARACTER_SLACK * noise)
             & (q["word_distance"] <= WORD_BASE + WORD_SLACK * noise))
-    return staged.select(*names, _once(q.withField("kept", ~q["base_failed"] & near)).alias("quality"))
+    return staged.select(*names, _once(q.withField("kept", ~q["base_failed"] & (~q["compared"] | near)).dropFields("compared")).alias("quality"))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:

@@ -62,6 +62,13 @@ def test_quality_counts(documents, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_languages_without_reference_are_judged_by_base_rules(spark):
+    # Invented texts: common English words as the only reference, and words of no known language.
+    rows = [(0, (quality.COMMON_WORDS["en"] + " ") * 200, "en"), (1, LONG, "it"), (2, LONG, "en"), (3, LONG, None), (4, "a b " * 200, "it")]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id"))
+    assert {r.doc_id: r.quality.kept for r in judged.collect()} == {0: False, 1: True, 2: False, 3: False, 4: False}
+
+
 @needs_tokenizers
 def test_token_counts(documents):
     from sentencepiece import SentencePieceProcessor
