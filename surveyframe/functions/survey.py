@@ -34,7 +34,7 @@ AGE_LABELS = ("Younger", "Older")
 EDUC_BREAKS = (0, 6, 9, 11)
 EDUC_LABELS = ("HS or less", "Some college", "BA+")
 SEX_LABELS = {1: "Men", 2: "Women"}
-EMPLOYMENT_LABELS = {1: "Employed", 2: "Unemployed", 3: "NILF"}
+EMPLOYMENT_LABELS = {1: "Employed", 2: "Unemployed", 3: "Not in labor force"}
 
 FULL_YEAR_WEEKS = 6
 FULL_TIME_HOURS = 35
@@ -91,7 +91,7 @@ def sex_label(sex: Column) -> Column:
 
 
 def employment_label(empstat: Column) -> Column:
-    """Employed, Unemployed or NILF; other codes give null."""
+    """Employed, Unemployed or Not in labor force; other codes give null."""
     return code_labels(empstat, EMPLOYMENT_LABELS)
 
 

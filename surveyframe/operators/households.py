@@ -3,9 +3,8 @@
 Person rows are never shuffled to build a per-household list. Household
 facts are computed with grouped aggregates (combined map-side, so one very
 large household does not overload a task) and, where person rows need
-them, attached with an equi-join on the household key; the rows of very
-large households take their facts from a short broadcast list instead, so
-no household sits in one task.
+them, attached with an equi-join on the household key and a salt, so no
+household sits in one task.
 """
 
 from __future__ import annotations
@@ -25,60 +24,30 @@ def partner_households(people: DataFrame, partner_code: int = UNMARRIED_PARTNER,
             .groupBy(*HOUSEHOLD).agg(F.count(F.lit(1)).alias(count_name)))
 
 
+# Join keys that one household's person rows are spread over.
+HOUSEHOLD_SALTS = 16
+
+
 def flag_partner_households(people: DataFrame, members: DataFrame | None = None,
-                            partner_code: int = UNMARRIED_PARTNER, route_large: bool = True) -> DataFrame:
+                            partner_code: int = UNMARRIED_PARTNER, salts: int = HOUSEHOLD_SALTS) -> DataFrame:
     """Add ``partner`` (1 if the household has an unmarried partner, else 0) and ``partners``.
 
     Partners are looked for among ``members`` (default: ``people`` itself).
     The partner side holds one row per household, so the join never
-    multiplies person rows; very large households are routed as in
-    :func:`large_households`. ``route_large=False`` joins by household key directly, for ``people``
-    that already hold about one row per household.
+    multiplies person rows. It is repeated once per salt, and a person takes
+    the salt its row hashes to, so a household with a large share of all
+    rows is spread over ``salts`` tasks. ``salts=1`` is for ``people`` that
+    already hold about one row per household.
     """
     source = people if members is None else members
-    found = partner_households(source, partner_code, "_partners")
-    if route_large:
-        joined = _attach_household_counts(people, found)
-    else:
-        joined = people.join(found, HOUSEHOLD, "left")
+    found = partner_households(source, partner_code, "_partners").toDF("_serial", "_year", "_partners")
+    same = (F.col("serial") == F.col("_serial")) & (F.col("year") == F.col("_year"))
+    if salts > 1:
+        found = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        same = same & (F.pmod(F.xxhash64(*people.columns), F.lit(salts)) == F.col("_salt"))
     partners = F.coalesce(F.col("_partners"), F.lit(0)).cast("bigint")
-    return joined.select(*people.columns, (partners > 0).cast("int").alias("partner"),
-                         partners.alias("partners"))
-
-
-def large_households(people: DataFrame, partitions: int) -> DataFrame:
-    """Households holding more than ``1/partitions`` of ``people`` (at most ``partitions`` of them)."""
-    sizes = people.groupBy(*HOUSEHOLD).agg(F.count(F.lit(1)).alias("_size"))
-    total = sizes.select(F.sum("_size")).scalar()
-    return sizes.where(F.col("_size") * F.lit(partitions) > total).select(*HOUSEHOLD)
-
-
-def _attach_household_counts(people: DataFrame, found: DataFrame) -> DataFrame:
-    """``people`` with ``_partners`` from ``found`` (one row per household), left-joined by household.
-
-    A household holding more than ``1/P`` of the rows (``P`` the shuffle
-    partition count) would put all its rows in one task of a sort-merge
-    join. Such households, at most ``P``, take their counts from a
-    broadcast list, and their rows are spread over ``P`` join keys that
-    match nothing; all other rows join by household key.
-    """
-    partitions = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = large_households(people, partitions)
-    counts = (large.join(found, HOUSEHOLD, "left")
-              .select(F.col("serial").alias("_big_serial"), F.col("year").alias("_big_year"),
-                      F.col("_partners").alias("_big_partners"), F.lit(True).alias("_big")))
-    tagged = people.join(F.broadcast(counts), (people["serial"] == counts["_big_serial"])
-                         & (people["year"] == counts["_big_year"]), "left")
-    big = F.coalesce(F.col("_big"), F.lit(False))
-    keyed = tagged.select(
-        "*", F.when(~big, F.col("serial")).alias("_key_serial"),
-        F.when(big, F.pmod(F.xxhash64(*people.columns), F.lit(partitions))).otherwise(F.lit(0)).alias("_spread"))
-    small = found.select(F.col("serial").alias("_found_serial"), F.col("year").alias("_found_year"),
-                         F.lit(0).alias("_slot"), F.col("_partners").alias("_found_partners"))
-    joined = keyed.join(small, (keyed["_key_serial"] == small["_found_serial"])
-                        & (keyed["year"] == small["_found_year"]) & (keyed["_spread"] == small["_slot"]), "left")
-    partners = F.when(big, F.col("_big_partners")).otherwise(F.col("_found_partners"))
-    return joined.select(*people.columns, partners.alias("_partners"))
+    return people.join(found, same, "left").select(
+        *people.columns, (partners > 0).cast("int").alias("partner"), partners.alias("partners"))
 
 
 def household_partner_flags(people: DataFrame, partner_code: int = UNMARRIED_PARTNER) -> DataFrame:

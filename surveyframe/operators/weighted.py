@@ -9,7 +9,9 @@ group is combined map-side) and reshaped to long form afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,3 +116,40 @@ def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), nulls: str
     if nulls is not None:
         share = F.when(F.sum(F.col(nulls)).over(window) == 0, share)
     return df.withColumn(name, share)
+
+
+# Part of a group's weight by which sums taken in another order may differ.
+ROUNDING = 1e-12
+
+
+def weighted_quantiles(df: DataFrame, keys: Sequence[str], value: str, weight: str, shares: Mapping[str, float],
+                       width: int = 4096) -> DataFrame:
+    """Per group of ``keys``, one column for each of ``shares``: the smallest ``value`` up to which rows hold that share of the weight.
+
+    Exact for whole-number values and weights above 0; rows without either
+    are ignored. No group is sorted whole: weights are first summed over
+    ranges of ``width`` values, which tells the range each quantile lies in,
+    and only the values inside these few ranges are then put in order.
+    """
+    known = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
+    part = F.floor(F.col(value) / width)
+    per_range = known.groupBy(*keys, part.alias("_range")).agg(F.sum(weight).alias("_weight"))
+    group = Window.partitionBy(*keys)
+    running = per_range.withColumn("_upto", F.sum("_weight").over(group.orderBy("_range"))).select(
+        "*", F.sum("_weight").over(group).alias("_total"),
+        F.coalesce(F.lag("_upto").over(group.orderBy("_range")), F.lit(0.0)).alias("_below"))
+    target = {name: F.col("_total") * share * (1 - ROUNDING) for name, share in shares.items()}
+    holds = {name: (F.col("_upto") >= target[name]) & (F.col("_below") < target[name]) for name in shares}
+    chosen = running.where(reduce(or_, holds.values())).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_range").alias("_chosen"), "_below", "_total",
+        *[test.alias(f"_holds_{name}") for name, test in holds.items()])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    values = (known.join(chosen, same & (part == F.col("_chosen")))
+              .groupBy(*keys, value, "_chosen", "_below", "_total", *[f"_holds_{name}" for name in shares])
+              .agg(F.sum(weight).alias("_weight")))
+    upto = F.col("_below") + F.sum("_weight").over(Window.partitionBy(*keys, "_chosen").orderBy(value))
+    reached = values.withColumn("_upto", upto)
+    # The last value of a range reaches its target even where sums round differently.
+    return reached.groupBy(*keys).agg(*[
+        F.coalesce(F.min(F.when(F.col(f"_holds_{name}") & (F.col("_upto") >= target[name]), F.col(value))),
+                   F.max(F.when(F.col(f"_holds_{name}"), F.col(value)))).alias(name) for name in shares])

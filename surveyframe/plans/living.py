@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from surveyframe.functions.binning import level_order
 from surveyframe.functions.survey import (
     AGE_LABELS, ARRANGEMENTS, CHILD, age_group, college, employment_label, job_status,
-    selected_year, sex_label,
+    living_arrangement, selected_year, sex_label,
 )
 from surveyframe.operators.cohort import (
-    COHORT_COLUMNS, cohort_filter, load_cohort, load_weighted_cohort, write_cohort,
+    COHORT_COLUMNS, cohort_filter, load_cohort, load_weighted_cohort, summarise_cohort, write_cohort,
 )
 from surveyframe.operators.households import household_partner_flags as partner_flags
 from surveyframe.operators.weighted import (
-    category_shares, category_sums, row_shares, share_of_total, strict_sum, weighted_rate,
+    category_shares, category_sums, row_shares, share_of_total, strict_sum, weighted_quantiles, weighted_rate,
 )
+from surveyframe.plans.incomes import price_rebase
 from surveyframe.sources.extracts import load_current_persons
+from surveyframe.sources.tables import read_table
 
 HOME_AND_MARRIED = ("Home", "Married")
 
@@ -39,6 +41,10 @@ def _selected() -> Column:
     return selected_year(F.col("year"))
 
 
+def _by_age_group(spark: SparkSession, root: str, **options) -> DataFrame:
+    return load_weighted_cohort(spark, root, labels={"agegroup": age_group(F.col("age"))}, reads=["age"], **options)
+
+
 def young_adult_cohort(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
     """Every cohort row with its household ``partner`` flag and ``arrangement``.
 
@@ -52,9 +58,7 @@ def young_adult_cohort(spark: SparkSession, root: str, output_path: str | None =
 
 def arrangement_totals(spark: SparkSession, root: str) -> DataFrame:
     """Weighted population by year, arrangement and age group."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"])
-    return (cohort.withColumn("agegroup", age_group(F.col("age")))
-            .groupBy("year", "arrangement", "agegroup")
+    return (_by_age_group(spark, root).groupBy("year", "arrangement", "agegroup")
             .agg(strict_sum(F.col("perwt")).alias("total")))
 
 
@@ -105,27 +109,20 @@ def home_vs_married_by_sex(spark: SparkSession, root: str) -> DataFrame:
     return _shares(cohort, ["year", "sex"])
 
 
-def _with_agegroup(cohort: DataFrame) -> DataFrame:
-    return cohort.withColumn("agegroup", age_group(F.col("age")))
-
-
 def home_vs_married_by_age(spark: SparkSession, root: str) -> DataFrame:
     """Home and Married shares per selected year and age group."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"], year_filter=_selected())
-    return _shares(_with_agegroup(cohort), ["year", "agegroup"])
+    return _shares(_by_age_group(spark, root, year_filter=_selected()), ["year", "agegroup"])
 
 
 def home_by_age_all_years(spark: SparkSession, root: str) -> DataFrame:
     """Home share per year and age group, every year of the cohort."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"])
-    return _shares(_with_agegroup(cohort), ["year", "agegroup"], keep=("Home",))
+    return _shares(_by_age_group(spark, root), ["year", "agegroup"], keep=("Home",))
 
 
 def home_vs_married_recent(spark: SparkSession, root: str, first_year: int = 2000) -> DataFrame:
     """Home and Married shares per year from ``first_year`` and age group."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"],
-                         year_filter=F.col("year") >= first_year)
-    return _shares(_with_agegroup(cohort), ["year", "agegroup"])
+    cohort = _by_age_group(spark, root, year_filter=F.col("year") >= first_year)
+    return _shares(cohort, ["year", "agegroup"])
 
 
 def all_arrangement_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -134,9 +131,9 @@ def all_arrangement_shares(spark: SparkSession, root: str) -> DataFrame:
     return _shares(cohort, ["year"], keep=ARRANGEMENTS)
 
 
-def arrangement_by_state(spark: SparkSession, root: str) -> DataFrame:
+def arrangement_by_state(spark: SparkSession, root: str, year_filter: Column | None = None) -> DataFrame:
     """Home and Married shares per year and state, for mapping the flagship by area."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "statefip", "perwt"])
+    cohort = load_weighted_cohort(spark, root, columns=["year", "statefip", "perwt"], year_filter=year_filter)
     return _shares(cohort, ["year", "statefip"])
 
 
@@ -145,34 +142,24 @@ def older_by_education(spark: SparkSession, root: str) -> DataFrame:
 
     Shares are taken with unknown education as its own group, which is then dropped.
     """
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "educ", "perwt"])
-    older = cohort.where(F.col("age") >= 25).withColumn("college", college(F.col("educ")))
+    older = load_weighted_cohort(spark, root, labels={"college": college(F.col("educ"))}, reads=["age", "educ"],
+                                 where=F.col("age") >= 25)
     return _shares(older, ["year", "college"]).where(F.col("college").isNotNull())
 
 
 def younger_by_employment(spark: SparkSession, root: str) -> DataFrame:
-    """Home and Married shares of 18-24-year-olds per year, employment status and sex.
-
-    Groups with unknown employment or sex are dropped after the shares are taken.
-    """
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "empstat", "sex", "perwt"])
-    younger = (cohort.where(F.col("age") <= 24)
-               .select("year", "arrangement", "perwt",
-                       employment_label(F.col("empstat")).alias("employment"),
-                       sex_label(F.col("sex")).alias("sex")))
-    shares = _shares(younger, ["year", "employment", "sex"])
-    return shares.where(F.col("employment").isNotNull() & F.col("sex").isNotNull())
+    """Home and Married shares of 18-24-year-olds per year, employment status and sex; unknown ones are groups too."""
+    labels = {"employment": employment_label(F.col("empstat")), "sex": sex_label(F.col("sex"))}
+    younger = load_weighted_cohort(spark, root, labels=labels, reads=["age", "empstat", "sex"], where=F.col("age") <= 24)
+    return _shares(younger, ["year", "employment", "sex"])
 
 
 def home_vs_married_by_job(spark: SparkSession, root: str, first_year: int = 1980) -> DataFrame:
     """Home and Married shares per year from ``first_year`` by job status and sex."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "empstat", "wkswork2", "uhrswork", "sex", "perwt"],
-                         year_filter=F.col("year") >= first_year)
-    labelled = cohort.select(
-        "year", "arrangement", "perwt",
-        job_status(F.col("empstat"), F.col("wkswork2"), F.col("uhrswork")).alias("job"),
-        sex_label(F.col("sex")).alias("sex"))
-    return _shares(labelled, ["year", "job", "sex"])
+    labels = {"job": job_status(F.col("empstat"), F.col("wkswork2"), F.col("uhrswork")), "sex": sex_label(F.col("sex"))}
+    cohort = load_weighted_cohort(spark, root, labels=labels, reads=["empstat", "wkswork2", "uhrswork", "sex"],
+                                  year_filter=F.col("year") >= first_year)
+    return _shares(cohort, ["year", "job", "sex"])
 
 
 def _at_age(spark: SparkSession, root: str, age: int, columns: Sequence[str]) -> DataFrame:
@@ -185,8 +172,14 @@ def _home_rate() -> Column:
 
 
 def home_rate_at_25(spark: SparkSession, root: str, age: int = 25) -> DataFrame:
-    """Weighted share of people aged ``age`` living with parents, per year."""
-    return _at_age(spark, root, age, []).groupBy("year").agg(_home_rate().alias("home_rate"))
+    """Weighted share of people aged ``age`` living with parents, per year.
+
+    A person whose arrangement is unknown may or may not live with parents, so the year's rate is null.
+    """
+    people = _at_age(spark, root, age, ["related", "marst"])
+    # Whether an arrangement is known does not depend on the household's partners.
+    unknown = living_arrangement(F.col("relate"), F.col("related"), F.col("marst"), F.lit(0)).isNull()
+    return people.groupBy("year").agg(F.when(F.count_if(unknown) == 0, _home_rate()).alias("home_rate"))
 
 
 def home_rate_at_25_by_sex(spark: SparkSession, root: str, age: int = 25) -> DataFrame:
@@ -227,10 +220,35 @@ def strict_married_shares(spark: SparkSession, root: str, year: int = 2014) -> D
             .select("arrangement", "share"))
 
 
+NOT_APPLICABLE = 9999999
+
+
+def income_by_arrangement(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted quartiles of personal income per year and living arrangement, and the median in 2016 dollars.
+
+    ``persons`` counts those with a stated income and a weight above 0; only
+    they enter the quartiles, each of which is an income that occurs.
+    """
+    income, weight = F.col("inctot"), F.col("perwt")
+    used = F.coalesce((income != NOT_APPLICABLE) & (weight > 0), F.lit(False))
+    summed = summarise_cohort(
+        read_table(spark, root, "person_records"), read_table(spark, root, "extract_batches"), ["inctot", "perwt"],
+        facets={"income": F.when(used, income)}, measures={"weight": F.sum(F.when(used, weight)), "used": F.count_if(used)})
+    group = ["year", "arrangement"]
+    per_income = summed.groupBy(*group, "income").agg(F.sum("weight").alias("weight"), F.sum("used").alias("used"))
+    quartiles = weighted_quantiles(per_income, group, "income", "weight", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    counts = per_income.groupBy(*group).agg(F.sum("used").alias("persons")).toDF("_year", "_arrangement", "persons")
+    factors = F.broadcast(price_rebase(spark, root).select(F.col("year").alias("_price_year"), "adj"))  # one row a year
+    return (counts.join(quartiles, (F.col("_year") == F.col("year")) & F.col("_arrangement").eqNullSafe(F.col("arrangement")), "left")
+            .join(factors, F.col("_year") == F.col("_price_year"), "left")
+            .select(F.col("_year").alias("year"), F.col("_arrangement").alias("arrangement"), "persons", "q25", "median", "q75",
+                    (F.col("median") * F.col("adj")).alias("median_2016")))
+
+
 def home_share_change(spark: SparkSession, root: str) -> DataFrame:
     """Home share per selected year and age group, and its change since the previous selected year."""
-    cohort = load_weighted_cohort(spark, root, columns=["year", "age", "perwt"], year_filter=_selected())
-    shares = (_shares(_with_agegroup(cohort), ["year", "agegroup"], keep=("Home",))
+    cohort = _by_age_group(spark, root, year_filter=_selected())
+    shares = (_shares(cohort, ["year", "agegroup"], keep=("Home",))
               .select("year", "agegroup", F.col("value").alias("home_share")))
     previous = F.lag("home_share").over(Window.partitionBy("agegroup").orderBy("year"))
     return shares.withColumn("change", F.col("home_share") - previous)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.areas import county_key, state_code
+from surveyframe.functions.survey import selected_year
 from surveyframe.functions.text import fixed_decimals, label, rounded_text
 from surveyframe.operators.scale import colour_scale
-from surveyframe.plans import incomes
+from surveyframe.plans import incomes, living
+from surveyframe.session import checkpoint_root
 from surveyframe.sources.brackets import TOP_POSITION, TOTAL_POSITION, at_position, load_brackets
 from surveyframe.sources.estimates import load_estimates
 from surveyframe.sources.shapes import check_outlines, write_outlines
@@ -49,15 +51,12 @@ def top_bracket_layer(spark: SparkSession, root: str, state: int | str = 6, endy
     ``state`` is a FIPS code or a postal abbreviation such as ``"NY"``.
     """
     state = state_code(state)
-    counties = (load_brackets(spark, root)
-                .where(F.col("geography.tract").isNull() & (F.col("geography.state") == state)
-                       & (F.col("endyear") == endyear) & (F.col("span") == span)))
-    total = at_position(F.col("estimates"), TOTAL_POSITION)
-    rich = at_position(F.col("estimates"), TOP_POSITION)
-    stats = counties.select(
-        county_key(F.col("geography.state"), F.col("geography.county")).alias("_key"),
-        F.col("geography.name").alias("_name"), total.alias("total"), rich.alias("rich"),
-        F.try_divide(F.lit(100.0) * rich, total).alias("share"))
+    stats = load_brackets(
+        spark, root, {"_key": county_key(F.col("geography.state"), F.col("geography.county")), "_name": F.col("geography.name"),
+                      "total": at_position(F.col("estimates"), TOTAL_POSITION), "rich": at_position(F.col("estimates"), TOP_POSITION)},
+        where=F.col("geography.tract").isNull() & (F.col("geography.state") == state)
+        & (F.col("endyear") == endyear) & (F.col("span") == span),
+    ).withColumn("share", F.try_divide(F.lit(100.0) * F.col("rich"), F.col("total")))
     statefp = F.lpad(F.lit(str(state)), 2, "0")
     shapes = read_table(spark, root, "area_shapes").where(F.col("statefp") == statefp)
     joined = shapes.join(stats, shapes["geoid"] == stats["_key"], "left")
@@ -67,16 +66,34 @@ def top_bracket_layer(spark: SparkSession, root: str, state: int | str = 6, endy
                     popup.alias("popup"), "fill"))
 
 
+def arrangement_by_state_layer(spark: SparkSession, root: str, palette: str = CHANGE_PALETTE) -> DataFrame:
+    """Each state outline with its share of young adults living with parents, per selected year, labelled and coloured.
+
+    Colours are placed on one range over all years, so maps can be compared.
+    Every outline appears in every year that has persons anywhere.
+    """
+    checkpoint_root(spark)
+    # A few rows a state; stored, as the years, the range and the join each read them.
+    shares = (living.arrangement_by_state(spark, root, selected_year(F.col("year"))).where("arrangement = 'Home'")
+              .select(F.col("year").alias("_year"), F.col("statefip").alias("_state"), "value").checkpoint())
+    years = shares.select(F.array_sort(F.collect_set("_year"))).scalar()
+    shapes = read_table(spark, root, "state_shapes").select("statefip", F.explode(years).alias("year"), "name", "geometry")
+    joined = shapes.join(shares, (F.col("statefip") == F.col("_state")) & (F.col("year") == F.col("_year")), "left")
+    popup = label(F.col("name"), ": ", fixed_decimals(F.col("value") * 100.0, 1), "%")
+    return (colour_scale(joined.select("statefip", "year", "name", "geometry", "value"), "value", palette)
+            .select("statefip", "year", "name", "geometry", "value", "lo", "hi", "position", popup.alias("popup"), "fill"))
+
+
 def palette_fill_exact(spark: SparkSession, root: str) -> DataFrame:
     """Both layers' fill colours on their named palettes, interpolated in CIELAB.
 
-    Output: ``layer`` (``income_change`` or ``top_bracket``), ``geoid``,
+    Output: ``layer`` (``change`` or ``bracket``), ``geoid``,
     ``value``, ``position`` and ``fill``.
     """
     change = income_change_layer(spark, root).select(
-        F.lit("income_change").alias("layer"), "geoid", "value", "position", "fill")
+        F.lit("change").alias("layer"), "geoid", "value", "position", "fill")
     bracket = top_bracket_layer(spark, root).select(
-        F.lit("top_bracket").alias("layer"), "geoid", F.col("share").alias("value"), "position", "fill")
+        F.lit("bracket").alias("layer"), "geoid", F.col("share").alias("value"), "position", "fill")
     return change.unionByName(bracket)
 
 

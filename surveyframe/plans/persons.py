@@ -43,6 +43,12 @@ def write_batch_reconciliation(spark: SparkSession, root: str, path: str) -> Non
     batch_reconciliation(spark, root).write.mode("overwrite").parquet(path)
 
 
+def resend_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Persons that each resent extract added, removed or corrected against the delivery it replaces."""
+    persons, batches = _tables(spark, root)
+    return extracts.resend_changes(persons, batches)
+
+
 def orphan_person_rows(spark: SparkSession, root: str) -> DataFrame:
     """Person rows whose batch is not in the manifest, counted per batch."""
     persons, batches = _tables(spark, root)

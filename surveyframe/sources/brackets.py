@@ -6,6 +6,8 @@ the income brackets from lowest to highest; ``labels`` names the positions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,21 @@ TOP_POSITION = 17
 POSITIONS = 17
 
 
-def distinct_tables(brackets: DataFrame) -> DataFrame:
-    """One row per area, end year, span and table; repeated rows are copies of each other."""
-    return brackets.dropDuplicates(BRACKET_KEY)
-
+def load_brackets(spark: SparkSession, root: str, values: Mapping[str, Column] | None = None,
+                  where: Column | None = None) -> DataFrame:
+    """Summary-table rows stored under ``root``, one per area, end year, span and table.
 
-def load_brackets(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct summary-table rows stored under ``root``."""
-    return distinct_tables(read_table(spark, root, "income_brackets"))
+    ``where`` is applied first, so it reaches the scan. ``values`` are the
+    columns to return (default: those of the table); they are taken out of
+    the rows before repeated ones, which are copies of each other, are
+    removed, so no unused list is shuffled.
+    """
+    rows = read_table(spark, root, "income_brackets")
+    rows = rows if where is None else rows.where(where)
+    values = values or {c: F.col(c) for c in rows.columns}
+    kept = rows.select(*[value.alias(name) for name, value in values.items()],
+                       *[F.col(c).alias(f"_copy_{c}") for c in BRACKET_KEY])
+    return kept.dropDuplicates([f"_copy_{c}" for c in BRACKET_KEY]).select(*values)
 
 
 def at_position(values: Column, position: int) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import weakref
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyframe.session import checkpoint_root
@@ -194,6 +194,50 @@ def batch_reconciliation(persons: DataFrame, batches: DataFrame, late_after: str
             ))
 
 
+def resends(batches: DataFrame) -> DataFrame:
+    """Batches that deliver a file again: (batch_id, previous_batch_id).
+
+    The previous delivery is the latest that came earlier; of equally late ones, that with the largest id.
+    """
+    arrivals = batches.groupBy("file_name", "received_at").agg(F.max("batch_id").alias("_last"))
+    previous = F.lag("_last").over(Window.partitionBy("file_name").orderBy("received_at"))
+    known = arrivals.select("file_name", "received_at", previous.alias("previous_batch_id")).where("previous_batch_id is not null")
+    return batches.join(known, ["file_name", "received_at"]).select("batch_id", "previous_batch_id")
+
+
+# Join keys that one batch's person rows are spread over.
+BATCH_SALTS = 32
+
+
+def resend_changes(persons: DataFrame, batches: DataFrame) -> DataFrame:
+    """What each resend changed: one row per resend and person that it added, removed or corrected.
+
+    Both deliveries' rows are brought together by person and compared column
+    by column, where null equals only null; copies count once. A batch meets
+    its comparisons under several join keys and is then spread by person, so
+    a large one never sits in one task.
+    """
+    pairs = resends(batches)
+    salt = F.explode(F.sequence(F.lit(0), F.lit(BATCH_SALTS - 1))).alias("_salt")
+    sides = (pairs.select(F.col("batch_id").alias("_delivery"), F.col("batch_id").alias("_resend"), "previous_batch_id", F.lit(True).alias("_new"), salt)
+             .union(pairs.select("previous_batch_id", "batch_id", "previous_batch_id", F.lit(False), salt)))
+    compared = sorted(set(persons.columns) - {*PERSON_KEY, "batch_id", "ingested_at"})
+    rows = persons.select(*PERSON_KEY, *compared, "batch_id").join(
+        sides, (F.col("batch_id") == F.col("_delivery")) & (F.pmod(F.xxhash64(*PERSON_KEY), F.lit(BATCH_SALTS)) == F.col("_salt")))
+    new, old = F.col("_new"), ~F.col("_new")
+    # Copies are equal, so any of a delivery's rows for a person will do.
+    people = rows.groupBy(F.col("_resend").alias("batch_id"), "previous_batch_id", *PERSON_KEY).agg(
+        F.max(new).alias("_in_new"), F.max(old).alias("_in_old"),
+        *[F.max(F.when(side, F.col(c))).alias(f"{name}_{c}") for side, name in ((old, "old"), (new, "new")) for c in compared])
+    both = F.col("_in_new") & F.col("_in_old")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in compared]))
+    change = (F.when(~F.col("_in_old"), F.lit("added")).when(~F.col("_in_new"), F.lit("removed"))
+              .when(F.size("changed_columns") > 0, F.lit("changed")))
+    return (people.withColumn("changed_columns", F.when(both, differing).otherwise(F.array().cast("array<string>")))
+            .select("batch_id", "previous_batch_id", *PERSON_KEY, change.alias("change"), "changed_columns", "old_perwt", "new_perwt")
+            .where("change is not null"))
+
+
 def orphan_rows(persons: DataFrame, batches: DataFrame) -> DataFrame:
     """Row counts per ``batch_id`` missing from the manifest (copies counted each time).
 

@@ -8,20 +8,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def save_new_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as catalog table ``name``; fails if a table of that name exists."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def save_new_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as catalog table ``name`` and open it; fails, changing nothing, if the name is taken.
 
-
-def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as Parquet at ``path``; fails if something is already there."""
+    With ``partition_by`` rows are first brought together by these columns, so each partition
+    gets a few files of even size; the columns come last in the stored table.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def reuse(df: DataFrame) -> DataFrame:

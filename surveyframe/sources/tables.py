@@ -54,6 +54,10 @@ AREA_SHAPES = _struct(
     ("geometry", _S), ("aland", _L), ("awater", _L),
 )
 
+STATE_SHAPES = _struct(
+    ("statefip", _L), ("statefp", _S), ("name", _S), ("geometry", _S), ("aland", _L), ("awater", _L),
+)
+
 VARIABLE_CATALOG = _struct(
     ("name", _S), ("label", _S), ("concept", _S), ("vintage", _I),
     ("group_id", _S), ("value_type", _S),
@@ -67,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "area_estimates": AREA_ESTIMATES,
     "income_brackets": INCOME_BRACKETS,
     "area_shapes": AREA_SHAPES,
+    "state_shapes": STATE_SHAPES,
     "variable_catalog": VARIABLE_CATALOG,
     "price_index": PRICE_INDEX,
 }

@@ -10,7 +10,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
-            "spark.ui.showConsoleProgress": "false"}
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
     session = build_session("tests", master="local[4]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

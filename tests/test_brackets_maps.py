@@ -48,7 +48,23 @@ def test_distribution_only_full_rows(spark, root):
 def test_state_rollup_is_household_weighted(spark, root):
     got = {r.state: r for r in brackets.top_bracket_by_state(spark, root).collect()}
     assert got[6].total == 200.0 and got[6].rich == 25.0
-    assert got[1].rich is None and got[1].share is None
+    # A county without its top bracket makes both sums of its state unknown.
+    assert (got[1].total, got[1].rich, got[1].share) == (None, None, None)
+
+
+def test_state_median_is_interpolated_in_pooled_brackets(spark, tmp_path):
+    def county(state, number, **households):
+        counts = [float(households.get(f"p{p}", 0)) for p in range(2, 18)]
+        return _bracket(f"{state:02d}{number:03d}", state, number, [sum(counts), *counts])
+
+    rows = [county(1, 1, p2=10, p11=20), county(1, 3, p11=10, p12=20), county(1, 3, p11=10, p12=20),  # the last row is a copy
+            _bracket("01005", 1, 5, None), _bracket("01007", 1, 7, [9.0] * 16), _bracket("01009", 1, 9, [1.0] * 16 + [None]),
+            _bracket("01001000100", 1, 1, [1.0] * 17, tract="000100"),
+            county(2, 1, p16=1, p17=5), county(4, 1), _bracket("05001", 5, 1, None)]
+    root = write_tables(spark, str(tmp_path), income_brackets=rows)
+    got = {r.state: (r.households, r.median, r.left_out) for r in brackets.state_median_income(spark, root).collect()}
+    # State 1: 10 households below 50,000, then 30 up to 60,000: the 30th of 60 lies two thirds into that bracket.
+    assert got == {1: (60.0, pytest.approx(50000 + 10000 * 20 / 30), 3), 2: (6.0, 200000.0, 0), 4: (0.0, None, 0), 5: (0.0, None, 1)}
 
 
 def test_flatten_positions(spark, root):
@@ -66,6 +82,10 @@ def test_top_bracket_layer(spark, root):
     assert got["06001"].position == 0.5 and got["06001"].lo == got["06001"].hi == 12.5
 
 
+def test_both_layers_are_named(spark, sf0001):
+    assert {r.layer for r in maps.palette_fill_exact(spark, sf0001).select("layer").distinct().collect()} == {"change", "bracket"}
+
+
 def test_outline_checks(spark, root):
     got = {r.geoid: r for r in maps.boundary_ingest(spark, root).collect()}
     assert (got["06001"].vertices, got["06001"].closed, got["06001"].key_ok) == (4, True, True)

@@ -32,7 +32,7 @@ def test_job_status_three_valued(spark):
 def test_code_labels(spark):
     assert _values(spark, [(1,), (2,), (3,), (None,)], "s int", sex_label(F.col("s"))) == ["Men", "Women", None, None]
     assert _values(spark, [(1,), (2,), (3,), (0,)], "e int", employment_label(F.col("e"))) == [
-        "Employed", "Unemployed", "NILF", None]
+        "Employed", "Unemployed", "Not in labor force", None]
 
 
 def test_fixed_decimals_round_the_binary_value(spark):

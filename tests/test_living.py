@@ -82,10 +82,27 @@ def test_strict_married(spark, root):
     assert sum(r["share"] for r in got.values()) == pytest.approx(1.0)
 
 
-def test_home_rate_counts_unknown_in_divisor(spark, root):
+def test_unknown_arrangement_makes_the_home_rate_unknown(spark, root, tmp_path):
     got = _by(living.home_rate_at_25(spark, root).collect(), "year")
     assert got[(2014,)]["home_rate"] == pytest.approx(10 / 10)
-    assert got[(2010,)]["home_rate"] == pytest.approx(0.0)
+    assert got[(2010,)]["home_rate"] is None  # one person's relation to the head is missing
+    # A missing detailed relation matters only where the relation and marital status do not settle the arrangement.
+    people = numbered([person(2001, 1, 25, 3, None, 6, 1.0), person(2001, 2, 25, 1, None, 1, 3.0),
+                       person(2002, 1, 25, 3, 301, 6, 1.0), person(2002, 2, 25, 1, None, 6, 0.0)])
+    other = write_tables(spark, str(tmp_path), person_records=people, extract_batches=[batch(2001, 2001), batch(2002, 2002)])
+    rates = {r.year: r.home_rate for r in living.home_rate_at_25(spark, other).collect()}
+    assert rates == {2001: 0.25, 2002: None}
+
+
+def test_unknown_employment_and_sex_are_groups(spark, tmp_path):
+    kinds = [(3, 301), (2, 201), (1, 101), (12, 1260)]  # Home, Married, Alone, Other
+    people = numbered([person(2014, 10 * i + k, 20, relate, related, 6, 1.0 + k, empstat=empstat, sex=sex)
+                       for i, (empstat, sex) in enumerate([(3, 1), (None, 2), (0, 2), (1, None)])
+                       for k, (relate, related) in enumerate(kinds)])
+    root = write_tables(spark, str(tmp_path), person_records=people, extract_batches=[batch(2014, 2014)])
+    got = {(r.employment, r.sex, r.arrangement): r.value for r in living.younger_by_employment(spark, root).collect()}
+    groups = {("Not in labor force", "Men"), (None, "Women"), ("Employed", None)}
+    assert got == {(*g, a): share for g in groups for a, share in (("Home", 0.1), ("Married", 0.2))}
 
 
 def test_pooled_partner_shares(spark, root):

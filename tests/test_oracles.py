@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from surveyframe.plans import brackets, catalog, incomes, living, maps, persons
+from surveyframe.plans import brackets, catalog, home_shares, incomes, living, maps, persons
 from surveyframe.plans.oracles import oracle_queries
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import DATA_DIR
@@ -40,6 +40,12 @@ ANALYSES = {
     "strict_married_shares": living.strict_married_shares,
     "home_share_change": living.home_share_change,
     "home_share_change_by_state": living.home_share_change_by_state,
+    "income_by_arrangement": living.income_by_arrangement,
+    "home_share_significance": home_shares.home_share_significance,
+    "home_share_decomposition": home_shares.home_share_decomposition,
+    "home_share_and_rent": home_shares.home_share_and_rent,
+    "resend_change_log": persons.resend_change_log,
+    "variable_vintage_crosswalk": catalog.variable_vintage_crosswalk,
     "household_partner_flags": living.household_partner_flags,
     "arrangement_totals_ordered": living.arrangement_totals_ordered,
     "estimates_ingest": incomes.estimates_ingest,
@@ -52,6 +58,7 @@ ANALYSES = {
     "price_rebase": incomes.price_rebase,
     "bracket_share": brackets.bracket_share,
     "top_bracket_by_state": brackets.top_bracket_by_state,
+    "state_median_income": brackets.state_median_income,
     "area_key_build": brackets.area_key_build,
     "summary_table_flatten": brackets.summary_table_flatten,
     "variable_search": catalog.variable_search,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyframe.operators.cohort import build_cohort, build_weighted_cohort
-from surveyframe.operators.households import flag_partner_households, large_households
+from surveyframe.operators.households import flag_partner_households
 from surveyframe.operators.weighted import strict_sum
 from surveyframe.sources.tables import read_table
 from tests.tables import batch, numbered, person, write_tables
@@ -89,9 +89,8 @@ def test_serial_cannot_be_kept(spark, tables):
 def test_large_household_rows_get_the_same_flags(spark, tables):
     persons, _ = tables
     people = persons.select("serial", "year", "pernum", "related").dropDuplicates()
-    # The forty-one-member household holds more than 1/8 of the rows, so it is routed.
-    assert [(r.serial, r.year) for r in large_households(people, 8).collect()] == [(9, 2010)]
-    routed = sorted(tuple(r) for r in flag_partner_households(people).collect())
-    direct = sorted(tuple(r) for r in flag_partner_households(people, route_large=False).collect())
-    assert routed == direct
-    assert {r[-2] for r in routed if r[0] == 9} == {1}
+    # The forty-one members of one household are spread over the salts.
+    spread = sorted(tuple(r) for r in flag_partner_households(people).collect())
+    direct = sorted(tuple(r) for r in flag_partner_households(people, salts=1).collect())
+    assert spread == direct
+    assert {r[-2] for r in spread if r[0] == 9} == {1}
