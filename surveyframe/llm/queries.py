@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.llm import (chat, decontamination, language_model, near_duplicates, packing, quality, repeated_bytes,
-                              repeated_passages, tokens, toxicity)
+from surveyframe.llm import (alignment, chat, conversation_trie, decontamination, language_model, near_duplicates, packing, quality, repeated_bytes,
+                              repeated_passages, similar_vectors, tokens, toxicity)
+from surveyframe.session import checkpoint_root, scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,6 +70,23 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
 
 
+def similar_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal vectors of its label that each vector belongs to, and whether it is the one to keep."""
+    return similar_vectors.group_similar_vectors(_table(spark, root, "embeddings"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs are in the corpus."""
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    # Stored once, as both the counts of all pairs and the documents' own are taken from it.
+    path = scratch_path(spark, "aligned")
+    aligned.select("doc_id", "n_a", "n_b", digest, "links").write.parquet(path)
+    stored = spark.read.parquet(path)
+    return alignment.rate_links(stored, alignment.count_links(stored)).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation and of the text a chat model learns from it, read back from the formatted result."""
     found = chat.read_back(chat.format_conversations(conversations, _tokenizer("byte_bpe_50k.json")))
@@ -76,3 +94,14 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
                         F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def conversation_nodes(conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of ``conversations`` (conv_id, turns), named by its smallest conversation, with a digest of those that end there."""
+    checkpoint_root(conversations.sparkSession)
+    paths = conversation_trie.turn_paths(conversations).checkpoint()
+    ends = conversation_trie.digest_ends(paths).withColumnRenamed("node_id", "_ends_at")
+    nodes = conversation_trie.build_trie(paths)
+    return nodes.join(ends, F.col("node_id") == F.col("_ends_at"), "left").select(
+        F.col("first_conv_id").alias("conv_id"), F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children",
+        "n_leaves", F.col("saved_words").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -112,37 +112,84 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|]*)").fullmatch
 
 
+
+class Memory:
+    """Results for texts that come up again and again; those used lately are kept.
+
+    ``find`` gives the results of a list of texts. Results are held in two generations of up to ``limit``
+    each: when the young one is full it becomes the old one, from where what is still used is taken back.
+    """
+
+    def __init__(self, find: Callable[[list[str]], Iterable], limit: int = 700_000):
+        self.find, self.limit = find, limit
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def __call__(self, texts: set[str]) -> dict:
+        """A dictionary that holds the results of all ``texts``."""
+        if len(self.young) >= self.limit:
+            self.young, self.old = {}, self.young
+        young, old = self.young, self.old
+        missing = [text for text in texts if text not in young]
+        new = [text for text in missing if text not in old]
+        young.update([(text, old[text]) for text in missing if text in old])
+        young.update(zip(new, self.find(new)))
+        return self.young
+
+
+# Words that are encoded as one text, which takes about two thirds of the time.
+JOINED = 1000
+
+
 def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """From a tokenizer's JSON: encodes texts as little-endian unsigned 32-bit ids, without special tokens.
 
-    For tokenizers that lower all letters, drop white space, and join neither what it separates nor letters
-    with the marks after them.
+    For tokenizers that lower all letters, drop white space, mark the last token of a word, and join neither
+    what it separates nor letters with the marks after them.
     """
     import numpy as np
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_str(tokenizer)
     unsplit = [*SEPARATORS, *(token.content for token in encoder.get_added_tokens_decoder().values())]
-    known: dict[str, bytes] = {}
+    suffix = encoder.model.end_of_word_suffix
+    ends_word = np.array([bool(suffix) and (encoder.id_to_token(i) or "").endswith(suffix) for i in range(encoder.get_vocab_size())])
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.asarray(x.ids, "<u4").tobytes() for x in encoder.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(words: set[str]) -> None:
-        halves = {word: (found[1].lower(), found[2]) for word in words if (found := PLAIN_WORD(word))}
-        new = list({half for pair in halves.values() for half in pair if half not in known} | (words - halves.keys()))
-        known.update(zip(new, encode(new)))
-        known.update((word, known[letters] + known[marks]) for word, (letters, marks) in halves.items())
+    def encode_letters(words: list[str]) -> Iterator[bytes]:
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        for group, ids in zip(groups, encode([" ".join(group) for group in groups])):
+            ends = 4 * (np.flatnonzero(ends_word[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(group):
+                yield from (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+            else:
+                yield from encode(group)
+
+    letters, marks = Memory(encode_letters), Memory(encode)
+
+    def learn(words: list[str]) -> Iterator[bytes]:
+        halves = [(found[1].lower(), found[2]) if (found := PLAIN_WORD(word)) else None for word in words]
+        known_letters = letters({half[0] for half in halves if half})
+        known_marks = marks({half[1] for half in halves if half})
+        others = iter(encode([word for word, half in zip(words, halves) if not half]))
+        return (known_letters[half[0]] + known_marks[half[1]] if half else next(others) for half in halves)
+
+    remember = Memory(learn)
 
     def encode_words(texts: list[str]) -> list[bytes]:
-        if len(known) >= REMEMBERED:
-            known.clear()
         # A special token's own string may hold white space or touch a word, and separators are no white space
         # to the tokenizer, so texts with either are encoded whole.
         whole = {i for i, text in enumerate(texts) if any(s in text for s in unsplit)}
         split = [[] if i in whole else text.split() for i, text in enumerate(texts)]
-        learn({word for words in split for word in words if word not in known})
-        found = [b"".join([known[word] for word in words]) for words in split]
+        # One look at the memory for each word; only those it lacks are looked up again, once they are learnt.
+        looked = [list(map(remember.young.get, words)) for words in split]
+        lacks = [i for i, ids in enumerate(looked) if None in ids]
+        known = remember({word for i in lacks for word, ids in zip(split[i], looked[i]) if ids is None})
+        for i in lacks:
+            looked[i] = [known[word] if ids is None else ids for word, ids in zip(split[i], looked[i])]
+        found = [b"".join(ids) for ids in looked]
         for i in whole:
             found[i] = encode([texts[i]])[0]
         return found
