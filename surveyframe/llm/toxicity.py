@@ -22,6 +22,8 @@ INPUTS, HIDDEN = 4, 8
 TABLE_BITS = 18
 # Labelled texts of each class to learn from, chosen by a hash of their id.
 SAMPLE = 2500
+# Bytes of text whose hashes are in memory at once.
+SLICE = 1 << 20
 # Labelled texts that must hold a word or part before it counts.
 LEAST_TEXTS = 3
 
@@ -34,21 +36,21 @@ class Inputs:
     """Log-odds of words and of their parts between toxic and other texts, in hashed tables."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        data, bounds = text_bytes(texts)
-        words = find_words(data, bounds, lower=True)
-        parts, inside = self._parts(data, words)
+        # Texts with each word (0) and part (1) by class, counted slice by slice, so memory does not follow the texts.
+        counts = np.zeros((2, 2, 1 << TABLE_BITS), np.int64)
+        for batch in slices(pa.RecordBatch.from_arrays([texts, pa.array(toxic)], ["text", "toxic"]), "text", SLICE):
+            data, bounds = text_bytes(batch.column("text"))
+            words, label = find_words(data, bounds, lower=True), batch.column("toxic").to_numpy(zero_copy_only=False).astype(int)
+            parts, inside = self._parts(data, words)
+            for kind, keys, numbers in (
+                    (0, words.hashes >> np.uint64(64 - TABLE_BITS), np.repeat(np.arange(len(batch)), np.diff(words.first))),
+                    (1, parts[inside], np.searchsorted(bounds, inside, side="right") - 1)):
+                once = np.unique(keys.astype(np.int64) << 32 | numbers)
+                np.add.at(counts[kind], (label[once & 0xFFFFFFFF], once >> 32), 1)
         sizes = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
-
-        def odds(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-            once = np.unique(keys.astype(np.int64) << 32 | numbers)
-            keys, label = once >> 32, toxic[once & 0xFFFFFFFF].astype(int)
-            counts = np.stack([np.bincount(keys[label == c], minlength=1 << TABLE_BITS) for c in (0, 1)])
-            rates = (counts + 1) / (sizes[:, None] + 2)
-            found = np.where(counts.sum(axis=0) >= LEAST_TEXTS, np.log(rates[1] / rates[0]), 0)
-            return np.clip(found, -4, 4).astype(np.float32)
-
-        self.words = odds(words.hashes >> np.uint64(64 - TABLE_BITS), np.repeat(np.arange(len(texts)), np.diff(words.first)))
-        self.parts = odds(parts[inside], np.searchsorted(bounds, inside, side="right") - 1)
+        rates = (counts + 1) / (sizes[:, None] + 2)
+        found = np.where(counts.sum(axis=1) >= LEAST_TEXTS, np.log(rates[:, 1] / rates[:, 0]), 0)
+        self.words, self.parts = np.clip(found, -4, 4).astype(np.float32)
 
     @staticmethod
     def _parts(data: np.ndarray, words) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +167,13 @@ class Classifier:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, share: float, rounds: int = 12, batch: int = 128):
         self.inputs, self.network, self.share = Inputs(texts, toxic), Network(), share
-        x, exists, owner = cut_windows(*self.inputs(texts))
+        windows, first = [], 0
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE):
+            x, exists, owner = cut_windows(*self.inputs(part.column("text")))
+            windows.append((x, exists, owner + first))
+            first += len(part)
+        x, exists, owner = (np.concatenate(arrays, axis=axis) for arrays, axis in zip(zip(*windows), (1, 1, 0)))
+        del windows
         moments, step, random = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.network.weights.items()}, 0, np.random.default_rng(11)
         values = x[:, :, :2].sum(axis=2).max(axis=0)
         for _ in range(rounds):
