@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,8 @@ class Aligner:
         self.first_lengths, self.second_lengths = (np.array([len(x) for x in found]) for found in (self.first_bytes, self.second_bytes))
         # No piece goes on past a word's end, so words can be aligned one by one.
         self.apart = not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in pieces)
-        self.known = Memory(self.align_pieces, 250_000)
+        self.numerals = [str(i) for i in range(max(len(self.first_bytes), len(self.second_bytes)))]
+        self.known = Memory(self.align_pieces, 80_000)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends of both tokenizers for a text that begins with a blank; None if either does not give the text back."""
@@ -73,12 +75,12 @@ class Aligner:
         if b"".join([self.first_bytes[i] for i in ours.ids]) != data or b"".join([self.second_bytes[i] for i in theirs["ids"]]) != data:
             return None
         a, b = np.array(ours.ids, np.int64), np.array(theirs["ids"], np.int64)
-        spans = np.array(ours.offsets, np.int64).reshape(-1, 2)
+        spans = np.fromiter(chain.from_iterable(ours.offsets), np.int64).reshape(-1, 2)
         if len(data) > len(text):
             codes = np.frombuffer(data, np.uint8)
             spans = np.append(np.flatnonzero((codes & 0xC0) != 0x80), len(data))[spans]
         a_ends = token_ends(spans[:, 0], spans[:, 1], self.first_lengths[a])
-        spans = np.array(theirs["offsets"], np.int64).reshape(-1, 2) + 1  # the model adds the blank itself
+        spans = np.fromiter(chain.from_iterable(theirs["offsets"]), np.int64).reshape(-1, 2) + 1  # the model adds the blank itself
         spans[0, 0] = 0
         return a, a_ends, b, token_ends(spans[:, 0], spans[:, 1], self.second_lengths[b])
 
@@ -98,17 +100,17 @@ class Aligner:
                 found[piece] = next(self.cut(*encoded, encoded[1][-1:])) if encoded else None
         return [found[piece] for piece in pieces]
 
-    @staticmethod
-    def cut(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
+    def cut(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
         """The aligned groups up to each border, where tokens of both end."""
         _, i, j = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        links = a[i] * IDS + b[j]
-        last = np.searchsorted(a_ends[i], borders, side="right").tolist()
-        a, b, i, j = a.tolist(), b.tolist(), [0, *(i + 1).tolist()], [0, *(j + 1).tolist()]
+        links, last = a[i] * IDS + b[j], np.searchsorted(a_ends[i], borders, side="right").tolist()
+        a, b = ([self.numerals[token] for token in ids.tolist()] for ids in (a, b))
+        i, j = [0, *(i + 1).tolist()], [0, *(j + 1).tolist()]
+        groups = [(a[p] if p + 1 == q else ",".join(a[p:q])) + "|" + (b[r] if r + 1 == s else ",".join(b[r:s]))
+                  for p, q, r, s in zip(i, i[1:], j, j[1:])]
         first = 0
         for end in last:
-            groups = [f"{','.join(map(str, a[i[k]:i[k + 1]]))}|{','.join(map(str, b[j[k]:j[k + 1]]))}" for k in range(first, end)]
-            yield i[end] - i[first], j[end] - j[first], ";".join(groups), links[first:end].tobytes()
+            yield i[end] - i[first], j[end] - j[first], ";".join(groups[first:end]), links[first:end].tobytes()
             first = end
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
@@ -145,7 +147,7 @@ def align_tokens(documents: DataFrame, tokenizer_path: str, model_path: str) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 19):
                 a, b, groups, links = zip(*aligner([text or "" for text in part.column("text").to_pylist()]))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()),
                                                   pa.array(links, pa.binary())], ["doc_id", "n_a", "n_b", "groups", "links"])
@@ -160,8 +162,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     the vocabularies' tokens have endings: about a million for 50,000 tokens, however large the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, counts = np.unique(np.frombuffer(b"".join(batch.column("links").to_pylist()), np.int64), return_counts=True)
+        for part in (part for batch in batches for part in slices(batch, "links")):
+            links, counts = np.unique(np.frombuffer(b"".join(part.column("links").to_pylist()), np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "count"])
 
     return aligned.select("links").mapInArrow(count, "link long, count long").groupBy("link").agg(F.sum("count").alias("count"))
@@ -177,13 +179,13 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = rates.value
-        for batch in batches:
-            own = batch.column("links").to_pylist()
+        for part in (part for batch in batches for part in slices(batch, "links")):
+            own = part.column("links").to_pylist()
             first = np.cumsum([0] + [len(x) // 8 for x in own])
             at = np.searchsorted(links, np.frombuffer(b"".join(own), np.int64))
             totals = [np.diff(np.append(0, np.cumsum(values))[first]) for values in (counts[at], best[at].astype(np.int64))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(first)), *map(pa.array, totals)],
-                                             [*batch.schema.names, "n_links", "count_sum", "n_best"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.diff(first)), *map(pa.array, totals)],
+                                             [*part.schema.names, "n_links", "count_sum", "n_best"])
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in aligned.schema)
     return aligned.mapInArrow(rate, f"{fields}, n_links long, count_sum long, n_best long")
