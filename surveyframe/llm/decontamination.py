@@ -87,5 +87,5 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, size: int = 10) ->
     """The documents in which no window of a test item occurs, with all their columns."""
     found = (find_contamination(documents, items, size).where("contaminated")
              .select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct())
-    return documents.join(found, documents["doc_id"].eqNullSafe(F.col("hit_id"))
-                          & (F.xxhash64(documents["text"]) == F.col("hit_key")), "left_anti")
+    return documents.join(found, documents["doc_id"].eqNullSafe(found["hit_id"])
+                          & (F.xxhash64(documents["text"]) == found["hit_key"]), "left_anti")

@@ -46,7 +46,8 @@ def test_contaminated_words(spark, documents, empty):
     assert (found[7].n_hit, found[7]["items"]) == (15, ["1"])
     assert (found[3].n_hit, found[3]["items"]) == (1, ["2"])
     assert not found[0].contaminated and found[0].n_words == 0 and not found[4].contaminated
-    assert decontamination.drop_contaminated(documents, items).count() == 14 - 3
+    clashing = documents.withColumns({"hit_id": F.lit(1), "hit_key": F.lit("x")})
+    assert decontamination.drop_contaminated(clashing, items).count() == 14 - 3
     assert decontamination.find_contamination(empty, items).count() == 0
     assert not decontamination.find_contamination(documents, items.limit(0)).where("contaminated").count()
 
