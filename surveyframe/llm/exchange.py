@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 Summary = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def deal(documents: DataFrame, *carried: Column) -> DataFrame:
-    """doc_id, text and the carried columns of all documents, with the number of their group."""
-    groups = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def deal(documents: DataFrame, *carried: Column, finer: int = 1) -> DataFrame:
+    """doc_id, text and the carried columns of all documents, with the number of their group: ``finer`` groups a partition."""
+    groups = finer * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return documents.select("doc_id", "text", *carried, F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int").alias("group"))
 
 
@@ -67,9 +67,9 @@ def send(group: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Ta
                      "values": pa.array([values[at[i]:at[i + 1]].astype(np.int64).tobytes() for i in filled], pa.binary())})
 
 
-def share(groups: DataFrame, summarise: Summary, ufunc: np.ufunc) -> DataFrame:
-    """``summarise`` gives a group's distinct sorted keys and values; returns them combined over all groups."""
-    shards = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def share(groups: DataFrame, summarise: Summary, ufunc: np.ufunc, finer: int = 1) -> DataFrame:
+    """``summarise`` gives a group's distinct sorted keys and values; returns them combined over all groups, in ``finer`` shards a partition."""
+    shards = finer * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = groups.groupBy("group").applyInArrow(
         lambda table: send(table.column("group")[0].as_py(), *summarise(table), shards), "shard int, group int, keys binary, values binary")
     return combine(sent, ufunc)

@@ -50,7 +50,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log-probability of every document under a word-pair model learnt from six sevenths of them."""
+    """Log-probability of every document under a model of words, their contexts and spellings learnt from six sevenths of them."""
     return language_model.score_texts(_table(spark, root, "documents"))
 
 

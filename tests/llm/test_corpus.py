@@ -163,6 +163,42 @@ def test_language_model_counts(documents):
         assert row.base_score == pytest.approx(base) and row.score <= 0
 
 
+def test_language_model_steps(spark):
+    # Invented texts; document 1 is held out.
+    texts = {0: "a b c", 1: "a b c zz", 3: "a b d", 4: "b c"}
+    learnt = [text.split() + [""] for i, text in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    assert len(learnt) == 3
+    counts = Counter(tuple(t[i:i + n]) for t in learnt for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, distinct = sum(map(len, learnt)), len({w for t in learnt for w in t})
+    pairs = Counter(p for t in learnt for w in t if w for p in zip(" " + w, w + " "))
+    step = lambda a, b: (pairs[a, b] + 1) / (256 + sum(n for (x, _), n in pairs.items() if x == a))
+
+    def chance(words):
+        if len(words) == 1:
+            spelt = np.prod([step(*p) for p in zip(" " + words[0], words[0] + " ")])
+            return (counts[words] - 0.5) / total if counts[words] else 0.5 * distinct / total * spelt
+        prior = language_model.PRIORS[len(words) - 2]
+        return (counts[words] + prior * chance(words[1:])) / (counts[words[:-1]] + prior)
+
+    found = language_model.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    for row in found.collect():
+        text = texts[row.doc_id].split() + [""]
+        assert row.score == pytest.approx(sum(np.log10(chance(tuple(text[max(0, i - 2):i + 1]))) for i in range(len(text))))
+
+
+def test_random_letters_score_below_prose(spark, empty):
+    # Invented prose of 200 words, and words of random letters that no document shares.
+    random = np.random.default_rng(5)
+    common = words(6, 200)
+    prose = [(i, " ".join(random.choice(common, 60)), "prose") for i in range(200)]
+    noise = [(i, " ".join("".join(random.choice(list("bcdfghjklmnpqrstvwxz"), 7)) for _ in range(60)), "noise") for i in range(200, 240)]
+    texts = spark.createDataFrame([*prose, *noise], "doc_id long, text string, kind string")
+    scores = language_model.score_texts(texts).where("held_out").join(texts, "doc_id").collect()
+    rate = {kind: [r.score / r.n_tokens for r in scores if r.kind == kind] for kind in ("prose", "noise")}
+    assert rate["noise"] and max(rate["noise"]) < min(rate["prose"])
+    assert language_model.score_texts(empty).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     # Invented insults among invented words.
     random = np.random.default_rng(5)
