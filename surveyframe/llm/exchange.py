@@ -35,7 +35,7 @@ def combine(sent: DataFrame, ufunc: np.ufunc) -> DataFrame:
     """Sent keys combined over all groups: (group, shard, results), results in the order of the group's keys."""
     def merge(table: pa.Table) -> pa.Table:
         keys = [unpack(x) for x in table.column("keys").to_pylist()]
-        values = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("values").to_pylist()])
+        values = numbers(table.column("values"))
         sizes = np.cumsum([len(x) for x in keys])
         joined = np.concatenate(keys)
         order = np.argsort(joined)
@@ -44,18 +44,26 @@ def combine(sent: DataFrame, ufunc: np.ufunc) -> DataFrame:
         results = np.empty_like(values)
         results[order] = np.repeat(ufunc.reduceat(values[order], first), np.diff(first, append=len(ordered)))
         return pa.table({"group": table.column("group"), "shard": table.column("shard"),
-                         "results": pa.array([x.tobytes() for x in np.split(results, sizes[:-1])], pa.binary())})
+                         "results": pa.array([pack(x) for x in np.split(results, sizes[:-1])], pa.binary())})
 
     return sent.groupBy("shard").applyInArrow(merge, "group int, shard int, results binary")
 
 
-def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys byte by byte: their high bytes hardly change, so they take little space when a shuffle compresses them."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Sorted keys or small numbers, compressed byte by byte: their high bytes hardly change, so they take little space in a shuffle."""
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+def unpack(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+    size = 8 * int.from_bytes(packed[:8], "little")
+    planes = pa.Codec("zstd").decompress(memoryview(packed)[8:], decompressed_size=size)
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def numbers(column: pa.ChunkedArray) -> np.ndarray:
+    """The packed values of all rows, end to end."""
+    return np.concatenate([np.empty(0, np.int64), *(unpack(x, np.int64) for x in column.to_pylist())])
 
 
 def send(group: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
@@ -64,7 +72,7 @@ def send(group: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Ta
     filled = [i for i in range(shards) if at[i] < at[i + 1]]
     return pa.table({"shard": pa.array(filled, pa.int32()), "group": pa.array([group] * len(filled), pa.int32()),
                      "keys": pa.array([pack(keys[at[i]:at[i + 1]]) for i in filled], pa.binary()),
-                     "values": pa.array([values[at[i]:at[i + 1]].astype(np.int64).tobytes() for i in filled], pa.binary())})
+                     "values": pa.array([pack(values[at[i]:at[i + 1]].astype(np.int64)) for i in filled], pa.binary())})
 
 
 def share(groups: DataFrame, summarise: Summary, ufunc: np.ufunc, finer: int = 1) -> DataFrame:
@@ -77,8 +85,7 @@ def share(groups: DataFrame, summarise: Summary, ufunc: np.ufunc, finer: int = 1
 
 def received(answers: pa.Table) -> np.ndarray:
     """The combined values of all keys that a group sent, in the order of its keys."""
-    rows = sorted(zip(answers.column("shard").to_pylist(), answers.column("results").to_pylist()))
-    return np.frombuffer(b"".join(results for _, results in rows), np.int64)
+    return numbers(answers.sort_by("shard").column("results"))
 
 
 def distinct(keys: np.ndarray, values: np.ndarray, ufunc: np.ufunc) -> tuple[np.ndarray, np.ndarray]:

@@ -21,9 +21,9 @@ from surveyframe.llm import exchange
 from surveyframe.llm.words import IS_SPACE, LOWER, find_words, mix, slices, text_bytes
 
 END = np.uint64(0x5851F42D4C957F2C)
-# The lowest bit of a key tells a sequence of words from a word. Sequences use 56 bits, so that less is shuffled.
+# The lowest bit of a key tells a sequence of words from a word. Sequences use the 52 highest bits, so that less is shuffled.
 SEQUENCE = np.uint64(1)
-UNUSED = np.uint64(255)
+UNUSED = np.uint64(0xFFF)
 # Taken from every seen word's count and given to unknown words.
 DISCOUNT = 0.5
 # Weight of the shorter state's probability against the counts of a state of one word, and of two.
@@ -154,7 +154,7 @@ def vocabulary_size(documents: DataFrame) -> tuple[int, int]:
 
     def merge(table: pa.Table) -> pa.Table:
         words = np.unique(np.concatenate([exchange.unpack(x) for x in table.column("keys").to_pylist()]))
-        tokens = sum(int(np.frombuffer(x, np.int64).sum()) for x in table.column("values").to_pylist())
+        tokens = int(exchange.numbers(table.column("values")).sum())
         return pa.table({"tokens": [tokens], "words": [len(words)]})
 
     sizes = (documents.select("text", "held_out").mapInArrow(partial, "shard int, keys binary, values binary")
