@@ -1,6 +1,6 @@
 """The share of young adults living with parents: how sure it is, why it changed, and what housing costs there.
 
-All three read the cohort's persons once, without looking up household
+All read the persons once, without looking up household
 partners: whether someone lives with parents does not depend on them.
 """
 
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.areas import county_key
 from surveyframe.functions.estimates import significance_label
-from surveyframe.functions.survey import age_group, college, selected_year
-from surveyframe.operators.cohort import load_home_status
+from surveyframe.functions.survey import CHILD, HEAD, SPOUSE, UNMARRIED_PARTNER, age_group, college, selected_year
+from surveyframe.operators.cohort import cohort_filter, load_home_status
 from surveyframe.plans.incomes import MEDIAN_INCOME
+from surveyframe.plans.living import NOT_APPLICABLE
 from surveyframe.sources.estimates import parsed_estimates
+from surveyframe.sources.extracts import current_person_rows
 from surveyframe.sources.tables import read_table
 
 MEDIAN_RENT = "B25064_001"
@@ -87,6 +89,32 @@ def home_share_decomposition(spark: SparkSession, root: str) -> DataFrame:
         ((new_r - old_r) * (new_p + old_p) / 2).alias("rate_effect"))
 
 
+def parents_of_adults_at_home(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and number of parents in the household: young adults at home, their share, and how often they earn most.
+
+    An adult earns most if the own income is above the parents' together. Incomes that do not apply count as
+    nothing; where one is unknown, the adult is left out of that column. Persons are read once. Parents are
+    summed to one row per household and adults to one per household and income, so that a very large
+    household is small before both meet.
+    """
+    persons = current_person_rows(
+        read_table(spark, root, "person_records"), read_table(spark, root, "extract_batches"),
+        ["serial", "year", "age", "perwt", "relate", "related", "inctot"])
+    income = F.when(F.col("inctot") == NOT_APPLICABLE, 0).otherwise(F.col("inctot"))
+    is_parent = F.col("relate").isin(HEAD, SPOUSE) | (F.col("related") == UNMARRIED_PARTNER)
+    parents = persons.where(is_parent).groupBy("serial", "year").agg(
+        F.count("*").alias("parents"), F.sum(income).alias("_theirs"), F.count_if(F.col("inctot").isNull()).alias("_unknown"))
+    adults = (persons.where(cohort_filter() & (F.col("relate") == CHILD) & F.col("perwt").isNotNull())
+              .groupBy("serial", "year", income.alias("_own")).agg(F.count("*").alias("_persons"), F.sum("perwt").alias("_weight")))
+    known = F.col("_own").isNotNull() & (F.coalesce("_unknown", F.lit(0)) == 0)
+    earns_most = F.col("_own") > F.coalesce("_theirs", F.lit(0))
+    found = (adults.join(parents, ["serial", "year"], "left").groupBy("year", F.coalesce("parents", F.lit(0)).alias("parents"))
+             .agg(F.sum("_persons").alias("persons"), F.sum("_weight").alias("_weight"), F.sum(F.when(known, F.col("_weight"))).alias("_known"),
+                  F.sum(F.when(known, F.when(earns_most, F.col("_weight")).otherwise(0.0))).alias("_most")))
+    return found.select("year", "parents", "persons", F.try_divide("_weight", F.sum("_weight").over(Window.partitionBy("year"))).alias("share"),
+                        F.try_divide("_most", "_known").alias("main_earner_share"))
+
+
 def home_share_and_rent(spark: SparkSession, root: str) -> DataFrame:
     """Per county and year with a published median rent: the Home share beside rent, income and rent's part of income.
 

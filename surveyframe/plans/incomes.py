@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.estimates import relative_change, significance_flags, significance_label
+from surveyframe.operators.ranks import rank_with_margins
 from surveyframe.operators.vintages import Selection, align_vintages, price_factor, rebase
 from surveyframe.sources import estimates as published
 from surveyframe.sources.tables import read_table
@@ -32,6 +33,15 @@ def estimate_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return published.quarantined_estimates(published.load_estimates(spark, root))
 
 
+def area_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every area's rank among those of its level on each published figure, and the ranks that the margins of error leave open."""
+    estimates = published.estimate_table(published.load_estimates(spark, root))
+    ranked = rank_with_margins(estimates.withColumn("level", F.coalesce("level", F.lit(""))),
+                               ["level", "vintage", "span", "variable"], "geoid", "estimate", "moe")
+    return ranked.select("geoid", F.nullif("level", F.lit("")).alias("level"), "vintage", "span", "variable", "estimate", "moe",
+                         "areas", "rank", "best_rank", "worst_rank")
+
+
 def _nominal_pair(spark: SparkSession, root: str, old_vintage: int = 2015, new_vintage: int = 2016,
                   extra: dict[str, Selection] | None = None) -> DataFrame:
     selections = {"old": Selection(MEDIAN_INCOME, old_vintage), "new": Selection(MEDIAN_INCOME, new_vintage)}

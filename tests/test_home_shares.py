@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from surveyframe.operators.ranks import rank_with_margins
 from surveyframe.operators.weighted import weighted_quantiles
 from surveyframe.plans import catalog, charts, home_shares, living, maps, persons
 from surveyframe.sources.files import register_tables
@@ -132,6 +133,35 @@ def test_scaled_weights_change_nothing(spark, two_years, tmp_path):
         assert sorted(map(str, analysis(spark, str(tmp_path)).collect())) == sorted(map(str, analysis(spark, two_years).collect()))
 
 
+def test_parents_of_adults_at_home(spark, tmp_path):
+    head, spouse = (1, 101, 1), (2, 201, 1)
+    people = numbered([
+        # Two parents with 30 and nothing: one of the two adults earns more, and the third's income is unknown.
+        person(2014, 1, 50, *head, 1.0, inctot=30), person(2014, 1, 49, *spouse, 1.0, inctot=9999999),
+        person(2014, 1, 20, *HOME, 1.0, inctot=31), person(2014, 1, 22, *HOME, 3.0, inctot=30), person(2014, 1, 24, *HOME, 2.0),
+        # One parent, whose income is unknown; no parent, where any income is more; a child too young.
+        person(2014, 2, 50, *head, 1.0), person(2014, 2, 20, *HOME, 1.0, inctot=5),
+        person(2014, 3, 20, *HOME, 1.0, inctot=1), person(2014, 3, 17, *HOME, 9.0, inctot=1)])
+    root = write_tables(spark, str(tmp_path), person_records=people, extract_batches=[batch(2014, 2014)])
+    got = {r.parents: tuple(r)[2:] for r in home_shares.parents_of_adults_at_home(spark, root).collect()}
+    assert got == {2: (3, 0.75, 0.25), 1: (1, 0.125, None), 0: (1, 0.125, 1.0)}
+
+
+@pytest.mark.parametrize("width", [1, 7, 4096])
+def test_ranks_with_margins(spark, width):
+    rows = [("x", i, float(i * 37 % 50), None if i % 9 == 0 else float(i % 7) - (i % 11 == 0) * 9) for i in range(60)]
+    rows += [("y", 1, 5.0, 1.0), ("y", 2, 3.0, 1.0), ("y", 3, 2.9, 0.0), ("y", 4, None, 1.0)]
+    ranked = rank_with_margins(spark.createDataFrame(rows, "g string, id int, v double, m double"), ["g"], "id", "v", "m", width)
+    got = {(r.g, r.id): (r.areas, r["rank"], r.best_rank, r.worst_rank) for r in ranked.collect()}
+    known = [r for r in rows if r[2] is not None]
+    surely = lambda a, b: None not in (a[3], b[3]) and a[1] != b[1] and a[2] - a[3] > b[2] + b[3]
+    for row in known:
+        group = [r for r in known if r[0] == row[0]]
+        assert got.pop(row[:2]) == (len(group), 1 + sum(r[2] > row[2] for r in group), 1 + sum(surely(r, row) for r in group),
+                                    len(group) - sum(surely(row, r) for r in group))
+    assert not got
+
+
 def test_home_share_beside_rent(spark, two_years):
     got = {(r.year, r.geoid): tuple(r)[2:] for r in home_shares.home_share_and_rent(spark, two_years).collect()}
     assert got == {(2000, "06001"): (3, 0.5, 1000.0, 48000.0, 0.25), (2010, "06003"): (2, 0.75, None, None, None)}

@@ -44,6 +44,8 @@ ANALYSES = {
     "home_share_significance": home_shares.home_share_significance,
     "home_share_decomposition": home_shares.home_share_decomposition,
     "home_share_and_rent": home_shares.home_share_and_rent,
+    "parents_of_adults_at_home": home_shares.parents_of_adults_at_home,
+    "area_ranking": incomes.area_ranking,
     "resend_change_log": persons.resend_change_log,
     "variable_vintage_crosswalk": catalog.variable_vintage_crosswalk,
     "household_partner_flags": living.household_partner_flags,
