@@ -10,6 +10,7 @@ import heapq
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -130,9 +131,9 @@ class Memory:
         if len(self.young) >= self.limit:
             self.young, self.old = {}, self.young
         young, old = self.young, self.old
-        missing = [text for text in texts if text not in young]
-        new = [text for text in missing if text not in old]
-        young.update([(text, old[text]) for text in missing if text in old])
+        missing = texts.difference(young)
+        new = list(missing.difference(old))
+        young.update((text, old[text]) for text in missing.difference(new))
         young.update(zip(new, self.find(new)))
         return self.young
 
@@ -183,13 +184,8 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
         # to the tokenizer, so texts with either are encoded whole.
         whole = {i for i, text in enumerate(texts) if any(s in text for s in unsplit)}
         split = [[] if i in whole else text.split() for i, text in enumerate(texts)]
-        # One look at the memory for each word; only those it lacks are looked up again, once they are learnt.
-        looked = [list(map(remember.young.get, words)) for words in split]
-        lacks = [i for i, ids in enumerate(looked) if None in ids]
-        known = remember({word for i in lacks for word, ids in zip(split[i], looked[i]) if ids is None})
-        for i in lacks:
-            looked[i] = [known[word] if ids is None else ids for word, ids in zip(split[i], looked[i])]
-        found = [b"".join(ids) for ids in looked]
+        known = remember(set(chain.from_iterable(split)))
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
         for i in whole:
             found[i] = encode([texts[i]])[0]
         return found
