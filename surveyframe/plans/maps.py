@@ -15,10 +15,11 @@ from surveyframe.functions.survey import selected_year
 from surveyframe.functions.text import fixed_decimals, label, rounded_text
 from surveyframe.operators.scale import colour_scale
 from surveyframe.plans import incomes, living
-from surveyframe.session import checkpoint_root
+from surveyframe.plans.brackets import bracket_share
+from surveyframe.session import checkpoint_root, scratch_path
 from surveyframe.sources.brackets import TOP_POSITION, TOTAL_POSITION, at_position, load_brackets
 from surveyframe.sources.estimates import load_estimates
-from surveyframe.sources.shapes import check_outlines, write_outlines
+from surveyframe.sources.shapes import check_outlines, coordinates, geojson_geometry, write_outlines
 from surveyframe.sources.tables import read_table
 
 CHANGE_PALETTE = "Greens"
@@ -118,3 +119,34 @@ def boundary_ingest(spark: SparkSession, root: str, output_path: str | None = No
     if output_path:
         write_outlines(checked, output_path)
     return checked
+
+
+def state_map_files(spark: SparkSession, root: str, output_path: str | None = None, endyear: int = 2015, span: int = 5) -> DataFrame:
+    """A GeoJSON map of every state: its county outlines with the change in real income and the top-bracket share.
+
+    Each map is written to a file of its own in the folder ``statefp=<code>``
+    under ``output_path`` (default: a new folder beside the checkpoints);
+    writing there again replaces the files of the states written. Returns the
+    maps with their number of counties, of counties with each figure, and the
+    bounds of all points. A state has at most a few hundred counties, so one
+    map fits in a row.
+    """
+    checkpoint_root(spark)
+    change = incomes.income_change_by_area(spark, root).select("geoid", F.col("value").alias("change"))
+    share = bracket_share(spark, root).where((F.col("endyear") == endyear) & (F.col("span") == span)).select("geoid", "share")
+    counties = (read_table(spark, root, "area_shapes").select("statefp", "geoid", "name", "geometry")
+                .join(change, "geoid", "left").join(share, "geoid", "left"))
+    properties = F.to_json(F.struct("geoid", "name", "change", "share"), {"ignoreNullFields": "false"})
+    feature = F.concat(F.lit('{"type":"Feature","geometry":'), geojson_geometry(F.col("geometry")),
+                       F.lit(',"properties":'), properties, F.lit("}"))
+    x, y = coordinates(F.col("geometry"), 1), coordinates(F.col("geometry"), 2)
+    features = F.array_sort(F.collect_list(F.struct("geoid", feature.alias("feature"))))["feature"]
+    maps = counties.groupBy("statefp").agg(
+        F.count("*").alias("counties"), F.count("change").alias("with_change"), F.count("share").alias("with_share"),
+        F.min(F.array_min(x)).alias("west"), F.min(F.array_min(y)).alias("south"),
+        F.max(F.array_max(x)).alias("east"), F.max(F.array_max(y)).alias("north"),
+        F.concat(F.lit('{"type":"FeatureCollection","features":['), F.concat_ws(",", features), F.lit("]}")).alias("geojson"),
+    ).checkpoint()
+    (maps.select("statefp", "geojson").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("statefp").text(output_path or scratch_path(spark, "state-maps")))
+    return maps

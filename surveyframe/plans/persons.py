@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyframe.operators.donors import fill_from_donors
 from surveyframe.operators.households import household_rollup as rollup
 from surveyframe.operators.households import household_structure_problems
 from surveyframe.operators.weighted import strict_sum
 from surveyframe.sources import extracts
+from surveyframe.sources.sinks import save_new_table
 from surveyframe.sources.tables import read_table
 
 
@@ -97,3 +101,17 @@ def weighted_population(spark: SparkSession, root: str) -> DataFrame:
     return people.groupBy("year", "statefip", "sex").agg(
         strict_sum(F.col("perwt")).alias("population"),
         F.count(F.lit(1)).alias("persons"))
+
+
+def missing_answer_imputation(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current persons with missing answers filled from similar persons, each traceable to its donor.
+
+    The completed persons are stored with all their columns as catalog table
+    ``table`` (default: a new name for each run), partitioned by year, so
+    analyses can run on them. Rules are those of
+    :func:`surveyframe.operators.donors.fill_from_donors`.
+    """
+    completed = fill_from_donors(person_batch_ingest(spark, root))
+    stored = save_new_table(completed, table or f"completed_persons_{uuid.uuid4().hex}", partition_by=["year"])
+    return stored.select("serial", "year", "pernum", "marst", "educ", "empstat", "wkswork2", "uhrswork", "inctot",
+                         "filled", "donor_serial", "donor_pernum")

@@ -36,6 +36,23 @@ def check_outlines(shapes: DataFrame) -> DataFrame:
         "geometry")
 
 
+# A point in WKT: longitude and latitude.
+_POINT = r"([-.0-9eE]+)\s+([-.0-9eE]+)"
+
+
+def coordinates(geometry: Column, axis: int) -> Column:
+    """All longitudes (``axis`` 1) or latitudes (2) of an outline, holes and further parts included."""
+    return F.regexp_extract_all(geometry, F.lit(_POINT), F.lit(axis)).cast("array<double>")
+
+
+def geojson_geometry(geometry: Column) -> Column:
+    """A WKT polygon or multipolygon as GeoJSON text, all points in their order; ``null`` for anything else."""
+    shape = F.regexp_extract(geometry, r"^\s*(MULTIPOLYGON|POLYGON)\s*\(", 1)
+    rings = F.translate(F.regexp_replace(F.regexp_extract(geometry, r"(?s)\(.*\)", 0), _POINT, "[$1,$2]"), "()", "[]")
+    kind = F.when(shape == "POLYGON", "Polygon").when(shape == "MULTIPOLYGON", "MultiPolygon")
+    return F.coalesce(F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), rings, F.lit("}")), F.lit("null"))
+
+
 def write_outlines(checked: DataFrame, path: str) -> None:
     """Store checked outlines as Parquet, range-partitioned and sorted by ``geoid`` for keyed reads."""
     checked.repartitionByRange("geoid").sortWithinPartitions("geoid").write.mode("overwrite").parquet(path)

@@ -47,6 +47,7 @@ ANALYSES = {
     "parents_of_adults_at_home": home_shares.parents_of_adults_at_home,
     "area_ranking": incomes.area_ranking,
     "resend_change_log": persons.resend_change_log,
+    "missing_answer_imputation": persons.missing_answer_imputation,
     "variable_vintage_crosswalk": catalog.variable_vintage_crosswalk,
     "household_partner_flags": living.household_partner_flags,
     "arrangement_totals_ordered": living.arrangement_totals_ordered,
