@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from surveyframe.plans import brackets, catalog, incomes, living, maps, persons
+from surveyframe.plans import brackets, catalog, charts, home_shares, incomes, living, maps, odds, persons, weights
 from surveyframe.session import build_session
 
-ANALYSIS_MODULES = (living, persons, incomes, maps, brackets, catalog)
+ANALYSIS_MODULES = (living, home_shares, odds, charts, persons, weights, incomes, maps, brackets, catalog)
 
 
 def analyses() -> dict:
