@@ -44,9 +44,13 @@ FROM current_rows GROUP BY year, statefip
 _CLASSES = ("Home", "Married", "Other", "Pending", "Unknown")
 
 
-def read_person_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Person extract files under ``path`` as a stream, oldest file first."""
-    return (spark.readStream.schema(PERSON_RECORDS).option("maxFilesPerTrigger", files_per_trigger)
+def read_person_stream(spark: SparkSession, path: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Person extract files under ``path`` as a stream, oldest file first.
+
+    A micro-batch takes files up to ``bytes_per_trigger`` together, so many
+    small files do not each pay for a round of state updates.
+    """
+    return (spark.readStream.schema(PERSON_RECORDS).option("maxBytesPerTrigger", bytes_per_trigger)
             .parquet(path))
 
 

@@ -96,3 +96,12 @@ def test_rows_count_however_late_they_arrive(spark, sf0001, tmp_path):
     assert_same_rows([tuple(r) for r in stream.person_totals(spark, totals, batches).collect()], expected)
     shares = stream.home_vs_married_from_slices(spark, slices, batches)
     assert_same_rows([tuple(r) for r in shares.collect()], [tuple(r) for r in home_vs_married(spark, sf0001).collect()])
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    source, slices = str(tmp_path / "in"), str(tmp_path / "slices")
+    rows = [person(2014, n, 25, 3, 301, 6, 10.0, pernum=1, batch_id=1) for n in range(5)]
+    for row in rows:
+        _append(spark, source, [row, row])  # an exact copy each
+    _run(spark, stream.start_household_slices, source, slices, str(tmp_path / "ck2"))
+    assert spark.read.parquet(slices).select("epoch").distinct().count() == 1
