@@ -99,9 +99,13 @@ def test_rows_count_however_late_they_arrive(spark, sf0001, tmp_path):
 
 
 def test_small_files_share_a_micro_batch(spark, tmp_path):
-    source, slices = str(tmp_path / "in"), str(tmp_path / "slices")
+    source, totals, slices = (str(tmp_path / name) for name in ("in", "totals", "slices"))
     rows = [person(2014, n, 25, 3, 301, 6, 10.0, pernum=1, batch_id=1) for n in range(5)]
     for row in rows:
         _append(spark, source, [row, row])  # an exact copy each
+    _run(spark, stream.start_person_totals, source, totals, str(tmp_path / "ck1"))
     _run(spark, stream.start_household_slices, source, slices, str(tmp_path / "ck2"))
-    assert spark.read.parquet(slices).select("epoch").distinct().count() == 1
+    for table in (totals, slices):
+        assert spark.read.parquet(table).select("epoch").distinct().count() == 1
+    got = stream.person_totals(spark, totals, _manifest(spark, [batch(1, 2014, "f2014.csv.gz", T0)])).collect()
+    assert [(r.persons, r.weight) for r in got] == [(5, 50.0)]
