@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Answers that are filled, in alphabetical order.
@@ -17,7 +17,7 @@ UNKNOWN_EDUC = 99
 DONOR_BLOCK = 1_000_000
 
 
-def fill_from_donors(people: DataFrame, block: int = DONOR_BLOCK) -> DataFrame:
+def fill_from_donors(people: DataFrame, block: int = DONOR_BLOCK, source: DataFrame | None = None) -> DataFrame:
     """Persons with their missing answers taken from one similar, complete person each.
 
     An answer is missing if it is null, or 99 in ``educ``. The donor has the
@@ -31,31 +31,41 @@ def fill_from_donors(people: DataFrame, block: int = DONOR_BLOCK) -> DataFrame:
     Similar persons are searched in blocks of household numbers. Each block's
     last donor is handed on to the blocks after it, so results do not depend
     on ``block`` and no group of similar persons has to fit in one task.
+    Whole rows are shuffled once for this. The blocks' last donors are taken
+    from ``source`` (default: ``people``), which may hold the same persons
+    with their copies: copies cannot change them, so they need not be removed
+    a second time.
     """
     known = {c: F.col(c).isNotNull() for c in ANSWERS}
     known["educ"] = known["educ"] & (F.col("educ") != UNKNOWN_EDUC)
     complete = reduce(and_, known.values())
-    # A donor is offered to persons of its own employment status and, once more, to those of unknown status.
-    own, unknown = F.coalesce(F.col("empstat").cast("string"), F.lit("unknown")), F.lit("unknown")
-    offers = people.select(
-        "*", complete.alias("_complete"), F.floor(F.col("serial") / block).alias("_block"),
-        F.explode(F.when(complete, F.array(own, unknown)).otherwise(F.array(own))).alias("_status"))
-    offer = F.when(F.col("_complete") & F.col("age").isNotNull() & F.col("sex").isNotNull(),
-                   F.struct("serial", "pernum", *ANSWERS))
-
-    similar = ["year", "age", "sex", "_status"]
-    ends = offers.groupBy(*similar, "_block").agg(F.min(offer).alias("_first"), F.max(offer).alias("_last"))
-    group = Window.partitionBy(*similar)
+    offer = F.when(complete & F.col("age").isNotNull() & F.col("sex").isNotNull(), F.struct("serial", "pernum", *ANSWERS))
+    in_block = F.floor(F.col("serial") / block).alias("_block")
+    alike = ["year", "age", "sex"]
+
+    # A donor serves persons of its own employment status and those of unknown status.
+    status, unknown = F.coalesce(F.col("empstat").cast("string"), F.lit("unknown")), F.lit("unknown")
+    ends = ((people if source is None else source).groupBy(*alike, in_block, status.alias("_own"))
+            .agg(F.min(offer).alias("_first"), F.max(offer).alias("_last"))
+            .withColumn("_status", F.explode(F.array_distinct(F.array("_own", unknown))))
+            .groupBy(*alike, "_block", "_status").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    group = Window.partitionBy(*alike, "_status")
     so_far = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = ends.select(*similar, "_block", F.coalesce(
-        F.last("_last", ignorenulls=True).over(so_far), F.min("_first").over(group)).alias("_elsewhere"))
-
-    before = (Window.partitionBy(*similar, "_block").orderBy("serial", "pernum")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    found = (offers.withColumn("_nearest", F.last(offer, ignorenulls=True).over(before))
-             .where(~F.col("_complete") | (F.col("_status") != "unknown"))
-             .join(handed_on, [*similar, "_block"], "left")
-             .withColumn("_donor", F.when(~F.col("_complete"), F.coalesce("_nearest", "_elsewhere"))))
+    handed_on = ends.select(*alike, "_block", F.struct("_status", F.coalesce(
+        F.last("_last", ignorenulls=True).over(so_far), F.min("_first").over(group)).alias("_donor")).alias("_entry"))
+    handed_on = handed_on.groupBy(*alike, "_block").agg(F.map_from_entries(F.collect_list("_entry")).alias("_elsewhere"))
+
+    # One shuffle serves both searches and the join, which all keep a block together.
+    rows = people.select("*", in_block).repartition(*alike, "_block")
+
+    def nearest(*keys: str) -> Column:
+        before = Window.partitionBy(*alike, "_block", *keys).orderBy("serial", "pernum").rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(offer, ignorenulls=True).over(before)
+
+    found = (rows.withColumn("_any", nearest()).withColumn("_same", nearest("empstat"))
+             .join(handed_on, [*alike, "_block"], "left")
+             .withColumn("_donor", F.when(~complete, F.coalesce(
+                 F.when(F.col("empstat").isNull(), F.col("_any")).otherwise(F.col("_same")), F.col("_elsewhere")[status]))))
     filled = F.array_compact(F.array(*[F.when(~known[c] & F.col("_donor").isNotNull(), F.lit(c)) for c in ANSWERS]))
     answers = {c: F.when(known[c], F.col(c)).otherwise(F.coalesce(F.col(f"_donor.{c}"), F.col(c))) for c in ANSWERS}
     return found.select(*[answers[c].alias(c) if c in answers else F.col(c) for c in people.columns], filled.alias("filled"),

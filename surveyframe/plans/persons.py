@@ -111,7 +111,7 @@ def missing_answer_imputation(spark: SparkSession, root: str, table: str | None
     analyses can run on them. Rules are those of
     :func:`surveyframe.operators.donors.fill_from_donors`.
     """
-    completed = fill_from_donors(person_batch_ingest(spark, root))
+    completed = fill_from_donors(person_batch_ingest(spark, root), source=extracts.rows_of_current_batches(*_tables(spark, root)))
     stored = save_new_table(completed, table or f"completed_persons_{uuid.uuid4().hex}", partition_by=["year"])
     return stored.select("serial", "year", "pernum", "marst", "educ", "empstat", "wkswork2", "uhrswork", "inctot",
                          "filled", "donor_serial", "donor_pernum")

@@ -4,11 +4,12 @@ import json
 import math
 import os
 from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
-from surveyframe.operators.donors import fill_from_donors
+from surveyframe.operators.donors import ANSWERS, fill_from_donors
 from surveyframe.plans import brackets, living, maps, odds, persons, weights
 from surveyframe.sources.shapes import coordinates, geojson_geometry
 from tests.tables import batch, person, write_tables
@@ -50,6 +51,18 @@ def test_answers_come_from_the_nearest_donor_before(spark, block):
     assert got[10].marst is None and got[12].marst is None
 
 
+@pytest.mark.parametrize("block", [1, 2, 1000])
+def test_last_donors_may_come_from_rows_with_copies(spark, block):
+    rows = [person(serial=n, sex=1, marst=n % 4 or None, inctot=n, empstat=n % 3 or None, **ALIKE) for n in range(1, 30)]
+    people = spark.createDataFrame([tuple(r[c] for c in ("serial", "year", "pernum", "age", "sex", *ANSWERS)) for r in rows],
+                                   "serial long, year int, pernum int, age int, sex int, educ int, empstat int, inctot long, "
+                                   "marst int, uhrswork int, wkswork2 int")
+    got = fill_from_donors(people, block=block, source=people.union(people))
+    assert sorted(got.collect(), key=itemgetter(0)) == sorted(fill_from_donors(people).collect(), key=itemgetter(0))
+    # Whole rows are dealt out once, and never once more for each employment status they may serve.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+
+
 def test_completed_persons_are_stored_with_all_columns(spark, sf0001):
     name = f"completed_{os.getpid()}"
     rows = persons.missing_answer_imputation(spark, sf0001, table=name)
