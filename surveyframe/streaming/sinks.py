@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def write_epoch(updates: DataFrame, path: str, epoch: int) -> None:
     """Store one micro-batch's changed groups under ``epoch=<epoch>``."""
@@ -23,6 +25,18 @@ def write_epoch(updates: DataFrame, path: str, epoch: int) -> None:
      .partitionBy("epoch").parquet(path))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many parts the state of a new stream is cut into: two for each core, and no more than a shuffle has.
+
+    Every micro-batch opens and commits each part, however few rows it holds. A stream keeps the number
+    that it was first started with, so where executors come and go the session's own number stands.
+    """
+    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return wanted
+    return min(wanted, 2 * spark.sparkContext.defaultParallelism)
+
+
 def run_update_stream(aggregate: DataFrame, path: str, checkpoint: str, name: str | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Start ``aggregate`` in update mode, logging changed groups to ``path``."""
@@ -33,7 +47,14 @@ def run_update_stream(aggregate: DataFrame, path: str, checkpoint: str, name: st
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A stream copies the session's settings when it starts.
+    settings = aggregate.sparkSession.conf
+    before = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions(aggregate.sparkSession))
+    try:
+        return writer.start()
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, before)
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

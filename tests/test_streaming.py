@@ -109,3 +109,18 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         assert spark.read.parquet(table).select("epoch").distinct().count() == 1
     got = stream.person_totals(spark, totals, _manifest(spark, [batch(1, 2014, "f2014.csv.gz", T0)])).collect()
     assert [(r.persons, r.weight) for r in got] == [(5, 50.0)]
+
+
+def test_state_follows_cores_not_shuffle_partitions(spark, tmp_path):
+    source, setting = str(tmp_path / "in"), "spark.sql.shuffle.partitions"
+    _append(spark, source, [person(2014, 1, 25, 3, 301, 6, 10.0, pernum=1, batch_id=1)])
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 50)
+    try:
+        query = stream.start_person_totals(stream.read_person_stream(spark, source), str(tmp_path / "totals"), str(tmp_path / "ck"))
+        query.awaitTermination()
+        assert spark.conf.get(setting) == "50"
+    finally:
+        spark.conf.set(setting, before)
+    parts = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert parts == {2 * spark.sparkContext.defaultParallelism}
