@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from surveyframe.llm.words import slices
 
 # Tokens that are packed together: some hundred sequences, so costs even out and a task holds a few MB of ids.
 BLOCK_TOKENS = 1 << 20
+# Seconds without a task after which a Python worker forgets the words it has encoded.
+IDLE = 2
 # Attention cost of n tokens that see each other: n + n * n / QUADRATIC.
 QUADRATIC = 2048
 
@@ -59,6 +63,26 @@ def _encoder(tokenizer: str):
     return word_encoder(tokenizer)
 
 
+_timers: list[threading.Timer] = []
+
+
+@contextmanager
+def _encoding(tokenizer: str) -> Iterator[Callable[[list[str]], list[bytes]]]:
+    """The encoder with the words that earlier tasks of this worker have met.
+
+    A worker outlives its tasks, and remembered words take hundreds of MB, so they go when no other task follows.
+    """
+    while _timers:
+        _timers.pop().cancel()
+    try:
+        yield _encoder(tokenizer)
+    finally:
+        timer = threading.Timer(IDLE, _encoder.cache_clear)
+        timer.daemon = True
+        timer.start()
+        _timers.append(timer)
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
     """Every token of every document in exactly one piece of one sequence.
 
@@ -73,7 +97,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, block, size = _encoder(tokenizer.value), [], 0
+        block, size = [], 0
         first = TaskContext.get().partitionId() << 33
 
         def emit() -> pa.RecordBatch:
@@ -85,14 +109,15 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
             block, size = [], 0
             return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), PIECES)], schema=PIECES)
 
-        for batch in batches:
-            for part in slices(batch, "text"):
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
-                    block.append((doc_id, ids + end))
-                    size += len(ids) // 4 + 1
-                    if size >= BLOCK_TOKENS:
-                        yield emit()
+        with _encoding(tokenizer.value) as encode:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    texts = [text or "" for text in part.column("text").to_pylist()]
+                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts)):
+                        block.append((doc_id, ids + end))
+                        size += len(ids) // 4 + 1
+                        if size >= BLOCK_TOKENS:
+                            yield emit()
         if block:
             yield emit()
 

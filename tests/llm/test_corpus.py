@@ -2,10 +2,12 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,17 @@ def test_packed_pieces_hold_every_token_once(documents, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+@needs_tokenizers
+def test_idle_workers_forget_packed_words(spark, documents):
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([packing._encoder.cache_info().currsize] * len(batch), pa.int64())], ["n"])
+
+    packing.pack_documents(documents, os.path.join(TOKENIZERS, "word_bpe_49k.json")).collect()
+    time.sleep(2 * packing.IDLE)
+    assert {row.n for row in spark.range(0, 64, 1, 16).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 @needs_tokenizers
 def test_separator_characters_keep_their_ids():
     from tokenizers import Tokenizer
