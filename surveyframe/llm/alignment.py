@@ -5,8 +5,9 @@ token that ends inside a character of several bytes has the whole character's sp
 and a byte that stands for part of a character has none. There the token's own bytes
 tell its end. Places where tokens of both end cut a text into aligned groups.
 
-Neither tokenizer looks past a blank between words, so texts are taken apart there and
-each distinct piece is aligned once, many at a time.
+No token of either goes on past a blank between words, and hardly any vocabulary has one
+that goes on past a line's end or from a letter to a mark. Texts are taken apart there,
+and each distinct piece is aligned once, many at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +26,11 @@ from surveyframe.llm.tokens import SPACE_MARK, Memory
 from surveyframe.llm.words import slices
 
 # Before a single blank between two words.
-PIECES = re.compile(r"(?<=\S)(?= \S)").split
+BLANK = r"(?= \S)(?<=\S)"
+# Before a line feed, and between a letter and a mark. The raised two is no letter, and some vocabularies join it to a full stop.
+FINER = r"(?=\n)(?<=\S)", r"(?=[!-/:-@\[-`{-~])(?<=[^\W\d_²])"
+# Comes before a piece that begins inside a word, when that is encoded.
+LEAD = " x"
 # Pieces that are encoded as one text.
 JOINED = 500
 # A link is one number: the first tokenizer's id times this, plus the other's id.
@@ -62,19 +67,26 @@ class Aligner:
         pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if second.is_byte(i) else piece.replace(SPACE_MARK, " ").encode() for i, piece in enumerate(pieces)]
         self.first_lengths, self.second_lengths = (np.array([len(x) for x in found]) for found in (self.first_bytes, self.second_bytes))
-        # No piece goes on past a word's end, so words can be aligned one by one.
-        self.apart = not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in pieces)
+        special = {i for i, token in self.first.get_added_tokens_decoder().items() if token.special}
+        tokens = [x for i, x in enumerate(self.first_bytes) if i not in special]
+        tokens += [x for i, x in enumerate(self.second_bytes) if not (second.is_control(i) or second.is_unknown(i))]
+        # Texts are cut only where no token goes on. With a letter after them, tokens that end with a blank are found too.
+        followed = [token.decode(errors="replace") + "x" for token in tokens]
+        cuts = [cut for cut in (BLANK, *FINER) if not any(map(re.compile(cut).search, followed))]
+        self.apart = BLANK in cuts
+        self.split = re.compile("|".join(cuts)).split if self.apart else lambda text: [text]
         self.numerals = [str(i) for i in range(max(len(self.first_bytes), len(self.second_bytes)))]
-        self.known = Memory(self.align_pieces, 80_000)
+        self.known = Memory(self.align_pieces, 110_000)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends of both tokenizers for a text that begins with a blank; None if either does not give the text back."""
         data = text.encode()
         ours = self.first.encode(text, add_special_tokens=False)
         theirs = self.second.encode(text[1:], return_type="offset_mapping", return_bytes=True)
-        if b"".join([self.first_bytes[i] for i in ours.ids]) != data or b"".join([self.second_bytes[i] for i in theirs["ids"]]) != data:
+        a, b = ours.ids, theirs["ids"]
+        if b"".join(map(self.first_bytes.__getitem__, a)) != data or b"".join(map(self.second_bytes.__getitem__, b)) != data:
             return None
-        a, b = np.array(ours.ids, np.int64), np.array(theirs["ids"], np.int64)
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
         spans = np.fromiter(chain.from_iterable(ours.offsets), np.int64).reshape(-1, 2)
         if len(data) > len(text):
             codes = np.frombuffer(data, np.uint8)
@@ -87,18 +99,21 @@ class Aligner:
     def align_pieces(self, pieces: list[str]) -> list[tuple | None]:
         """For each piece: tokens of both, groups as text, and links; None if it is not given back."""
         found: dict[str, tuple | None] = {}
+
+        def align(group: list[str]) -> None:
+            parts = [part for piece in group for part in ((piece,) if piece[0] == " " else (LEAD, piece))]
+            encoded = self.encode("".join(parts))
+            if encoded:
+                found.update(zip(parts, self.cut(*encoded, np.cumsum([len(part.encode()) for part in parts]))))
+
         # White space at a piece's end would run into the next one.
-        joinable = [piece for piece in pieces if not piece[-1].isspace()]
+        joinable = [piece for piece in pieces if not piece[-1].isspace()] if self.apart else []
         for at in range(0, len(joinable), JOINED):
-            group = joinable[at:at + JOINED]
-            encoded = self.encode("".join(group))
-            if encoded:
-                found.update(zip(group, self.cut(*encoded, np.cumsum([len(piece.encode()) for piece in group]))))
+            align(joinable[at:at + JOINED])
         for piece in pieces:
             if piece not in found:
-                encoded = self.encode(piece)
-                found[piece] = next(self.cut(*encoded, encoded[1][-1:])) if encoded else None
-        return [found[piece] for piece in pieces]
+                align([piece])
+        return [found.get(piece) for piece in pieces]
 
     def cut(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
         """The aligned groups up to each border, where tokens of both end."""
@@ -115,7 +130,7 @@ class Aligner:
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
         """Tokens of both, groups and links of each text."""
-        split = [(PIECES(" " + text) if self.apart else [" " + text]) if text else [] for text in texts]
+        split = [self.split(" " + text) if text else [] for text in texts]
         known = self.known({piece for pieces in split for piece in pieces})
         for pieces in split:
             found = [known[piece] for piece in pieces]

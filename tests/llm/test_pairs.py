@@ -48,7 +48,8 @@ def test_similar_vectors(spark, monkeypatch, block, tile):
 
 # Made-up texts: accents, characters of several bytes and outside the vocabularies, marks of both tokenizers, odd blanks.
 TEXTS = [None, "", " ", "the cat's hat", "  two  blanks ", "héllo, 漢字 🙂🙂 x", "a\n\n b\tc \n", "ﬁne ▁ mark", "<|endoftext|> <s> <0x0A>", "\x1c\x1d a\x1cb",
-         "don't stop 12345 !!! ...", "é" * 50 + " " + "🙂" * 20, "nul\x00   　x y", "the cat's hat", "word " * 2000]
+         "don't stop 12345 !!! ...", "é" * 50 + " " + "🙂" * 20, "nul\x00   　x y", "the cat's hat", "word " * 2000,
+         "One, two.\nThree;\r\nx².\n\n (four) e-mail_a@b.c\n", "\n", "é.\n", "a\n b ,c\t.\n\x85d", "漢字, 漢字.\n🙂!a"]
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -87,3 +88,13 @@ def test_aligned_tokens(spark):
         assert (r.count_sum, r.n_best) == (sum(counts[x] for x in links), sum(counts[x] == best[x[1]] for x in links))
     empty = alignment.align_tokens(documents.limit(0), *paths)
     assert alignment.rate_links(empty, alignment.count_links(empty)).count() == 0
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_words_are_aligned_once_whatever_mark_follows():
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as first, open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as second:
+        aligner = alignment.Aligner(first.read(), second.read())
+    encoded, find = [], aligner.known.find
+    aligner.known.find = lambda pieces: encoded.extend(pieces) or find(pieces)
+    list(aligner(["harbour, harbour. harbour! harbour;\nharbour harbour", "harbour? (harbour) harbour.\nharbour"]))
+    assert sum("harbour" in piece for piece in encoded) == 3  # after a blank, a line feed and a bracket
