@@ -76,7 +76,7 @@ class Aligner:
         self.apart = BLANK in cuts
         self.split = re.compile("|".join(cuts)).split if self.apart else lambda text: [text]
         self.numerals = [str(i) for i in range(max(len(self.first_bytes), len(self.second_bytes)))]
-        self.known = Memory(self.align_pieces, 110_000)
+        self.known = Memory(self.align_pieces, 160_000)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends of both tokenizers for a text that begins with a blank; None if either does not give the text back."""
@@ -131,9 +131,9 @@ class Aligner:
     def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
         """Tokens of both, groups and links of each text."""
         split = [self.split(" " + text) if text else [] for text in texts]
-        known = self.known({piece for pieces in split for piece in pieces})
+        known = self.known(set(chain.from_iterable(split)))
         for pieces in split:
-            found = [known[piece] for piece in pieces]
+            found = [*map(known.__getitem__, pieces)]
             if not found or None in found:
                 yield 0, 0, "", b""
             else:
