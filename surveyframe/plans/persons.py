@@ -27,7 +27,7 @@ def person_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     same rows to a person table batch by batch.
     """
     persons, batches = _tables(spark, root)
-    return extracts.current_person_rows(persons, batches)
+    return extracts.current_person_rows(persons, batches, stored=True)
 
 
 def person_quarantine(spark: SparkSession, root: str) -> DataFrame:

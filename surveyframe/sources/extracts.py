@@ -50,9 +50,42 @@ def rows_of_current_batches(persons: DataFrame, batches: DataFrame,
     return _match_current(persons, persons if sized_by is None else sized_by, batches)
 
 
+# Slots that copies are counted in, for each shuffle partition.
+COPY_SLOTS = 64
+
+
+def crowded_slots(rows: DataFrame, slot: Column, partitions: int) -> list[int]:
+    """Values of ``slot`` that hold more than ``1/partitions`` of ``rows``; there are fewer than ``partitions``."""
+    sizes = rows.groupBy(slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.select(F.sum("_rows")).scalar()
+    return [r["_slot"] for r in sizes.where(F.col("_rows") * F.lit(partitions) > total).collect()]
+
+
+def distinct_whole_rows(rows: DataFrame) -> DataFrame:
+    """The same rows as ``rows.dropDuplicates()``, with less held in each task.
+
+    ``dropDuplicates`` gathers the distinct rows of a scan task before it
+    shuffles them. Few person rows have copies, so that is nearly all the task
+    read, and it spills. Here rows are shuffled by copy key as they are read,
+    and copies are dropped in the sorted partitions.
+
+    A row with very many copies would fill one partition. Rows are therefore
+    counted first, in slots of the copy key's hash; those of crowded slots are
+    combined before their shuffle. This reads the copy key once more.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*COPY_KEY), F.lit(COPY_SLOTS * partitions))
+    crowded = crowded_slots(rows, slot, partitions)
+    # Sorted by copy key first, which settles nearly every comparison.
+    copies = Window.partitionBy(*COPY_KEY, *[c for c in rows.columns if c not in COPY_KEY]).orderBy(*COPY_KEY)
+    distinct = (rows.where(~slot.isin(crowded)).repartition(*COPY_KEY)
+                .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy"))
+    return distinct.union(rows.where(slot.isin(crowded)).dropDuplicates()) if crowded else distinct
+
+
 def current_person_rows(persons: DataFrame, batches: DataFrame,
                         columns: Sequence[str] | None = None,
-                        where: Column | None = None) -> DataFrame:
+                        where: Column | None = None, stored: bool = False) -> DataFrame:
     """Distinct current person rows, optionally filtered and projected.
 
     ``where`` is applied first so it reaches the Parquet scan; ``columns``
@@ -72,11 +105,15 @@ def current_person_rows(persons: DataFrame, batches: DataFrame,
     is matched by its ``batch_id``, and no other batch holds more than one
     partition's share of the table. Sizes are measured on the unfiltered
     table, so every call over the same table shares that one small job.
+
+    ``stored`` says that ``persons`` are quick to read a second time; copies
+    are then removed by :func:`distinct_whole_rows`, made for wide rows.
     """
     rows = persons if where is None else persons.where(where)
     wanted = list(columns) if columns is not None else list(persons.columns)
     kept = wanted + [c for c in COPY_KEY if c not in wanted]
-    distinct = rows.select(*kept).dropDuplicates()
+    rows = rows.select(*kept)
+    distinct = distinct_whole_rows(rows) if stored else rows.dropDuplicates()
     return _match_current(distinct, persons, batches).select(*wanted)
 
 

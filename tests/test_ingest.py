@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from surveyframe.plans import persons
-from surveyframe.sources.extracts import ingest_person_batches, read_person_table
+from surveyframe.sources.extracts import distinct_whole_rows, ingest_person_batches, read_person_table
 from surveyframe.sources.tables import read_table
 from tests.tables import T0, batch, person, write_tables
 
@@ -35,6 +35,24 @@ def test_current_rows_drop_superseded_unknown_and_copies(spark, root):
     assert len(rows[0]) == 27
 
 
+@pytest.mark.parametrize("copies", [2, 5000])  # 5000 copies are more than a partition's share
+def test_whole_rows_are_distinct_and_not_gathered_before_their_shuffle(spark, copies):
+    rows = spark.range(4000).selectExpr("1L batch_id", "id div 2 serial", "2014 year", "1 pernum",
+                                        "if(id % 3 = 0, null, id % 2) age", "if(id % 5 = 0, null, 'a') note")
+    rows = rows.union(rows.where("serial = 7").crossJoin(spark.range(copies)).drop("id")).union(rows.where("serial < 9"))
+    got = distinct_whole_rows(rows)
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.dropDuplicates().collect()))
+    # Only rows with very many copies are combined before the shuffle.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and plan.count("Aggregate") == (copies == 5000)
+    assert distinct_whole_rows(rows.where("false")).count() == 0
+
+
+def test_ingest_deals_persons_out_before_copies_are_removed(spark, sf0001):
+    plan = persons.person_batch_ingest(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and "Aggregate [serial" not in plan
+
+
 def test_quarantine_reason_is_first_failed_rule(spark, root):
     rows = persons.person_quarantine(spark, root).collect()
     assert [(r.serial, r.reason) for r in rows] == [(5, "bad_weight")]
