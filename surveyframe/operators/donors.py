missing_answer_imputation: sort persons before attaching donors' answers

Symptom: finding donors for 965 MB of person files (35 million rows, scan tasks of 128 MB) spilled 712 MB while looking for each block's last donors, and the search itself held 352 MB in a task.
Evidence: every sort held rows already widened by a nested copy of the answers they offer, and the second search also held the result of the first for all persons.
Fix: rows are sorted while they have plain columns only, answers are attached after, and a search keeps its result only for persons who need it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 926 s, shuffle 7.97 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.70 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 885 -> 504 MB; at 6 GB of input CPU 4694 -> 4193 s, shuffle 47.79 -> 48.40 GB, spill 2.24 -> 0.00 GB, read 9.47 -> 10.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1044 -> 1130 s, shuffle 7.94 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.67 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 885 -> 504 MB.

@@ -45,8 +45,11 @@ def fill_from_donors(people: DataFrame, block: int = DONOR_BLOCK, source: DataFr
 
     # A donor serves persons of its own employment status and those of unknown status.
     status, unknown = F.coalesce(F.col("empstat").cast("string"), F.lit("unknown")), F.lit("unknown")
-    ends = ((people if source is None else source).groupBy(*alike, in_block, status.alias("_own"))
-            .agg(F.min(offer).alias("_first"), F.max(offer).alias("_last"))
+    # Sorted before offers are made: a task holds all its rows for a sort, and offers would widen each of them.
+    ends = ((people if source is None else source).select(*alike, in_block, "serial", "pernum", *ANSWERS)
+            .sortWithinPartitions(*alike, "_block", "empstat")
+            .groupBy(*alike, "_block", "empstat").agg(F.min(offer).alias("_first"), F.max(offer).alias("_last"))
+            .withColumn("_own", status)
             .withColumn("_status", F.explode(F.array_distinct(F.array("_own", unknown))))
             .groupBy(*alike, "_block", "_status").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
     group = Window.partitionBy(*alike, "_status")
@@ -58,14 +61,18 @@ def fill_from_donors(people: DataFrame, block: int = DONOR_BLOCK, source: DataFr
     # One shuffle serves both searches and the join, which all keep a block together.
     rows = people.select("*", in_block).repartition(*alike, "_block")
 
-    def nearest(*keys: str) -> Column:
-        before = Window.partitionBy(*alike, "_block", *keys).orderBy("serial", "pernum").rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(offer, ignorenulls=True).over(before)
+    def add_nearest(people: DataFrame, name: str, served: Column, *keys: str) -> DataFrame:
+        """Add the last offer before each person whom ``served`` names, among those equal in ``keys``."""
+        group = [*alike, "_block", *keys]
+        before = Window.partitionBy(*group).orderBy("serial", "pernum").rowsBetween(Window.unboundedPreceding, -1)
+        # Before offers are made, as above.
+        in_order = people.sortWithinPartitions(*group, "serial", "pernum")
+        return in_order.withColumn(name, F.when(served, F.last(offer, ignorenulls=True).over(before)))
 
-    found = (rows.withColumn("_any", nearest()).withColumn("_same", nearest("empstat"))
+    found = add_nearest(rows, "_any", ~complete & F.col("empstat").isNull())
+    found = (add_nearest(found, "_same", ~complete & F.col("empstat").isNotNull(), "empstat")
              .join(handed_on, [*alike, "_block"], "left")
-             .withColumn("_donor", F.when(~complete, F.coalesce(
-                 F.when(F.col("empstat").isNull(), F.col("_any")).otherwise(F.col("_same")), F.col("_elsewhere")[status]))))
+             .withColumn("_donor", F.when(~complete, F.coalesce("_any", "_same", F.col("_elsewhere")[status]))))
     filled = F.array_compact(F.array(*[F.when(~known[c] & F.col("_donor").isNotNull(), F.lit(c)) for c in ANSWERS]))
     answers = {c: F.when(known[c], F.col(c)).otherwise(F.coalesce(F.col(f"_donor.{c}"), F.col(c))) for c in ANSWERS}
     return found.select(*[answers[c].alias(c) if c in answers else F.col(c) for c in people.columns], filled.alias("filled"),

@@ -63,6 +63,14 @@ def test_last_donors_may_come_from_rows_with_copies(spark, block):
     assert got._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
 
 
+def test_rows_are_sorted_before_offers_widen_them(spark):
+    people = spark.createDataFrame([], "serial long, year int, pernum int, age int, sex int, educ int, empstat int, inctot long, "
+                                       "marst int, uhrswork int, wkswork2 int")
+    plan = fill_from_donors(people)._jdf.queryExecution().executedPlan().toString().splitlines()
+    inputs = [below for line, below in zip(plan, plan[1:]) if "- Sort [" in line]
+    assert len(inputs) > 3 and not [line for line in inputs if "struct(serial" in line]
+
+
 def test_completed_persons_are_stored_with_all_columns(spark, sf0001):
     name = f"completed_{os.getpid()}"
     rows = persons.missing_answer_imputation(spark, sf0001, table=name)
